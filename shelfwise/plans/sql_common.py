@@ -81,7 +81,11 @@ def reference_sql(name: str) -> str:
     path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
+    audit = open(os.path.join(os.path.dirname(__file__), "audit_stores.sql"),
+                 encoding="utf-8").read()
+    audit = "\n".join(l for l in audit.splitlines() if not l.startswith("--"))
     for key, value in {
+        "{audit}": audit.replace("WITH ", "", 1).replace("\nSELECT sheet_row", ",\naudit AS (\nSELECT sheet_row", 1) + ")",
         "{current_lines}": CURRENT_LINES.strip(),
         "{stock_choice}": STOCK_CHOICE.strip(),
         "{norm_pm}": normalized("barcode"),

@@ -66,3 +66,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for a job's intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a fresh local folder only for a local
+    session where ``spark.checkpoint.dir`` is unset (tests, laptops)."""
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder the executors can reach")
+    import tempfile
+    return checkpoint_dir(spark, tempfile.mkdtemp(prefix="shelfwise-checkpoint-"))
