@@ -176,32 +176,28 @@ def stock_gap_days(stock_current: DataFrame, first: str = "2024-01-01",
     """Per country and chain with a current stock line: days of the range
     with a snapshot, days without, and the longest silent stretch.
 
-    Works on the distinct reported dates (at most one row per chain and day);
-    gaps are differences between consecutive dates in a window per chain.
+    Works on the distinct reported dates (at most one row per chain and day,
+    plus one null row for a chain's lines outside the range); gaps are
+    differences between consecutive dates in a window per chain.
     """
     start, end = F.lit(first).cast("date"), F.lit(last).cast("date")
     span = (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)).days + 1
-    chains = stock_current.select("country", "chain").distinct()
-    d = stock_current.select("country", "chain", parse_dmy_date("stock_date").alias("d")) \
-        .where(F.col("d").between(start, end)).distinct()
-    w = Window.partitionBy("country", "chain").orderBy("d")
-    gaps = d.select("country", "chain", "d",
-                    (F.datediff("d", F.coalesce(F.lag("d").over(w), F.date_sub(start, 1))) - 1)
-                    .alias("before"))
+    d = parse_dmy_date("stock_date")
+    days_ = (stock_current.select("country", "chain", F.when(d.between(start, end), d).alias("d"))
+             .distinct())
+    w = Window.partitionBy("country", "chain").orderBy(F.col("d").asc_nulls_first())
+    prev = F.coalesce(F.lag("d").over(w), F.date_sub(start, 1))
+    gaps = days_.select("country", "chain", "d",
+                        F.when(F.col("d").isNotNull(), F.datediff("d", prev) - 1).alias("before"))
     per = gaps.groupBy("country", "chain").agg(
-        F.count(F.lit(1)).alias("reported"),
-        F.max("before").alias("inner_gap"),
-        F.max("d").alias("last_d"))
-    out = chains.join(per, ["country", "chain"], "left").select(
-        "country", "chain",
-        F.coalesce(F.col("reported"), F.lit(0)).cast("int").alias("reported_days"),
-        F.col("inner_gap"), F.col("last_d"))
-    tail = F.datediff(end, F.col("last_d"))
-    return out.select(
+        F.count("d").cast("int").alias("reported_days"),
+        F.max("before").alias("inner_gap"), F.max("d").alias("last_d"))
+    return per.select(
         "country", "chain", "reported_days",
         (F.lit(span) - F.col("reported_days")).cast("int").alias("missing_days"),
         F.when(F.col("last_d").isNull(), F.lit(span))
-        .otherwise(F.greatest(F.col("inner_gap"), tail)).cast("int").alias("longest_gap"))
+        .otherwise(F.greatest(F.col("inner_gap"), F.datediff(end, F.col("last_d"))))
+        .cast("int").alias("longest_gap"))
 
 
 def unmapped_stores(sales: DataFrame, stock: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def reference_sql(name: str) -> str:
     audit = open(os.path.join(os.path.dirname(__file__), "audit_stores.sql"),
                  encoding="utf-8").read()
     audit = "\n".join(l for l in audit.splitlines() if not l.startswith("--"))
+    if "{weekly_fact}" in text:
+        fact = open(os.path.join(os.path.dirname(__file__), "weekly_fact.sql"),
+                    encoding="utf-8").read()
+        fact = "\n".join(l for l in fact.splitlines() if not l.startswith("--"))
+        text = text.replace("{weekly_fact}", fact)
     for key, value in {
         "{audit}": audit.replace("WITH ", "", 1).replace("\nSELECT sheet_row", ",\naudit AS (\nSELECT sheet_row", 1) + ")",
         "{current_lines}": CURRENT_LINES.strip(),
@@ -91,6 +96,7 @@ def reference_sql(name: str) -> str:
         "{norm_pm}": normalized("barcode"),
         "{norm_l}": normalized("l.barcode"),
         "{norm_barcode}": normalized("barcode"),
+        "{norm_barcode_raw}": normalized("raw_barcode"),
     }.items():
         text = text.replace(key, value)
     return text
