@@ -78,7 +78,10 @@ def reference_sql(name: str) -> str:
     """The reference SQL of job ``name`` (``<name>.sql`` beside the jobs),
     with the shared fragments filled in."""
     import os
-    path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
+    here = os.path.dirname(__file__)
+    path = os.path.join(here, f"{name}.sql")
+    if not os.path.exists(path):
+        path = os.path.join(os.path.dirname(here), "streaming", f"{name}.sql")
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
     audit = open(os.path.join(os.path.dirname(__file__), "audit_stores.sql"),
