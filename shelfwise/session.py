@@ -79,3 +79,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder the executors can reach")
     import tempfile
     return checkpoint_dir(spark, tempfile.mkdtemp(prefix="shelfwise-checkpoint-"))
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package=None) -> None:
+    """Make a Python package importable on the executors' Python workers.
+
+    Jobs that run Python on executors (archive and workbook parsing) need
+    this package there.  The package folder is zipped once per Spark
+    context into the shared checkpoint folder and added with ``addPyFile``;
+    deployments that already ship it (``--py-files``) lose nothing.
+    """
+    import sys
+    import uuid
+    import zipfile
+    if package is None:
+        package = sys.modules[__name__.split(".")[0]]
+    folder = os.path.dirname(os.path.abspath(package.__file__))
+    name = os.path.basename(folder)
+    key = (spark.sparkContext.applicationId, folder)
+    if key in _SHIPPED:
+        return
+    out_dir = os.path.join(ensure_checkpoint_dir(spark), "packages", uuid.uuid4().hex)
+    os.makedirs(out_dir, exist_ok=True)
+    target = os.path.join(out_dir, f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(folder):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, folder)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
