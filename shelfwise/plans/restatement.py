@@ -118,25 +118,45 @@ def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: Dat
     ``state/applied`` logs every applied batch.  A restart skips logged
     batches; a batch interrupted between its history write and its log entry
     is applied again, which is harmless because applying a batch twice
-    equals applying it once.
+    equals applying it once.  A batch that arrives after a later-delivered
+    batch was applied cannot simply be merged on top: the weeks it touches
+    are recomputed from ``history`` and every applied batch in delivery
+    order.
     """
     hist_path = os.path.join(state, "history")
     log_path = os.path.join(state, "applied")
     spec = restate.WAREHOUSE_SPEC
+    schema = restate.collapse(history, spec).schema
     if _read_or_none(spark, hist_path) is None:
         publish(restate.collapse(history, spec), hist_path, ["time_id"])
-    schema = restate.collapse(history, spec).schema
     applied = _read_or_none(spark, log_path)
-    pending = batches.select("batch_id", "delivered_at").distinct()
+    pending = batches.select("batch_id", "delivered_at")
     if applied is not None:
         pending = pending.join(applied.select("batch_id"), "batch_id", "left_anti")
     # One row per batch: the work list, ordered by delivery.
     todo = pending.groupBy("batch_id").agg(F.max("delivered_at").alias("delivered_at")) \
         .orderBy("delivered_at", "batch_id").collect()
+    latest = None
+    if applied is not None:
+        last = applied.orderBy(F.col("delivered_at").desc(), F.col("batch_id").desc()).first()
+        latest = (last.delivered_at, last.batch_id) if last else None
+    done_ids = [r.batch_id for r in applied.select("batch_id").collect()] if applied is not None else []
     for row in todo:
-        new = restate.collapse(batches.where(F.col("batch_id") == row.batch_id), spec)
-        _merge_weeks(spark, hist_path, os.path.join(state, "staging", str(row.batch_id)), new,
-                     schema, restate.restate_warehouse)
+        this = batches.where(F.col("batch_id") == row.batch_id)
+        staging = os.path.join(state, "staging", str(row.batch_id))
+        if latest is None or (row.delivered_at, row.batch_id) > latest:
+            new = restate.collapse(this, spec)
+            _merge_weeks(spark, hist_path, staging, new, schema, restate.restate_warehouse)
+            latest = (row.delivered_at, row.batch_id)
+        else:
+            known = batches.where(F.col("batch_id").isin(done_ids + [row.batch_id]))
+            weeks = _weeks_of(this)
+            rebuilt = restate.apply_in_order(history.where(F.col("time_id").isin(weeks)),
+                                             known.where(F.col("time_id").isin(weeks)))
+            rebuilt.select(*schema.fieldNames()).write.mode("overwrite") \
+                .partitionBy("time_id").parquet(staging)
+            publish(spark.read.schema(schema).parquet(staging), hist_path, ["time_id"])
+        done_ids.append(row.batch_id)
         entry = spark.createDataFrame(
             [(row.batch_id, row.delivered_at, dt.datetime.now(dt.timezone.utc))],
             "batch_id long, delivered_at timestamp, applied_at timestamp")

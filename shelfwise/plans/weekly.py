@@ -81,6 +81,12 @@ def weekly_fact(spark: SparkSession, root: str) -> DataFrame:
     return weekly.aggregate_fact(resolved_lines(weekly_inputs(spark, root)))
 
 
+def weekly_fact_for(spark: SparkSession, root: str, countries=None, weeks=None) -> DataFrame:
+    """The fact for chosen countries and ISO weeks (``2024-W03``); the
+    filters reach both extract scans."""
+    return weekly.aggregate_fact(resolved_lines(weekly_inputs(spark, root, countries, weeks)))
+
+
 def weekly_fact_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the weekly load that do not reach the fact, with the first
     reason that excludes them."""
