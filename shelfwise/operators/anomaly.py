@@ -1,24 +1,28 @@
 """Anomaly scores for each chain's daily stock snapshots.
 
 Each chain's snapshot days are summarised (lines, in-store and total units,
-lines whose total differs from its parts, negative in-store lines).  The
-chain's own history gives robust baselines: the median and the median
-absolute deviation (MAD) of its daily total and of its day-over-day log
-change.  A day scores high when its level or its change lies many robust
-deviations from the chain's usual, or when many of its lines are
-inconsistent.  Medians are exact per chain over at most one value per day.
+lines whose total differs from its parts, negative in-store lines).  A day
+is compared with its baseline, the median total of the chain's previous
+``window`` snapshot days, so that a sudden drop or spike stands out while
+the return to normal afterwards does not.  Deviations are scaled by the
+chain's own robust spread (1.4826 x the median absolute deviation, which
+estimates a standard deviation), learned from its whole history.  A day's
+score is the larger of that robust z-score and ten times its share of
+inconsistent lines.  Medians are exact and computed per chain over at most
+one value per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parse_dmy_date, parse_number
 
-# Robust z-score above which a snapshot day is flagged; 1.4826 scales a MAD
-# to a standard deviation under normality.
+# Score above which a snapshot day is flagged, and the number of earlier
+# snapshot days whose median is the baseline.
 THRESHOLD = 3.5
+WINDOW_DAYS = 7
 MAD_SCALE = 1.4826
 
 
@@ -40,41 +44,33 @@ def daily_snapshots(stock_current: DataFrame) -> DataFrame:
                 F.coalesce(F.sum("negative"), F.lit(0)).alias("negative_lines")))
 
 
-def _robust_z(df: DataFrame, value: str, by: list[str], name: str) -> DataFrame:
-    """Add ``name``: |value - median| / (1.4826 * MAD) within ``by`` groups."""
-    med = df.groupBy(*by).agg(F.percentile(F.col(value), F.lit(0.5)).alias("_med"))
-    d = df.join(med, by, "left").withColumn("_dev", F.abs(F.col(value) - F.col("_med")))
-    mad = d.groupBy(*by).agg(F.percentile(F.col("_dev"), F.lit(0.5)).alias("_mad"))
-    scale = F.greatest(F.col("_mad") * MAD_SCALE, F.lit(1e-9))
-    return (d.join(mad, by, "left")
-            .withColumn(name, F.when(F.col(value).isNotNull(), F.col("_dev") / scale))
-            .drop("_med", "_dev", "_mad"))
-
-
-def stock_anomaly_scores(stock_current: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def stock_anomaly_scores(stock_current: DataFrame, threshold: float = THRESHOLD,
+                         window: int = WINDOW_DAYS) -> DataFrame:
     """Score every chain snapshot day; higher is more unusual.
 
-    Columns: the day's summary, ``level_z`` (robust z of the total units),
-    ``change_z`` (robust z of the log change from the chain's previous
-    snapshot day), ``mismatch_rate``, ``score`` and ``reason`` for flagged
-    days (``drop``, ``spike``, ``inconsistent_totals``), null otherwise.
+    Columns: the day's summary, ``baseline_units`` (median total of the
+    previous ``window`` snapshot days, null on a chain's first day),
+    ``deviation_z``, ``mismatch_rate``, ``score``, and ``reason`` for flagged
+    days (``drop``, ``spike`` or ``inconsistent_totals``), null otherwise.
     """
     by = ["country", "chain"]
     d = daily_snapshots(stock_current)
-    w = Window.partitionBy(*by).orderBy("stock_date")
-    prev = F.lag("total_units").over(w)
-    d = d.withColumn("change", F.log1p(F.greatest(F.col("total_units"), F.lit(0.0)))
-                     - F.log1p(F.greatest(prev, F.lit(0.0))))
-    d = _robust_z(_robust_z(d, "total_units", by, "level_z"), "change", by, "change_z")
+    w = Window.partitionBy(*by).orderBy("stock_date").rowsBetween(-window, -1)
+    d = d.withColumn("baseline_units", F.percentile(F.col("total_units"), F.lit(0.5)).over(w))
+    d = d.withColumn("deviation", F.col("total_units") - F.col("baseline_units"))
+    spread = d.groupBy(*by).agg(
+        F.percentile(F.abs(F.col("deviation")), F.lit(0.5)).alias("_mad"))
+    d = d.join(spread, by, "left")
+    scale = F.greatest(F.col("_mad") * MAD_SCALE, F.lit(1.0))
+    z = F.abs(F.col("deviation")) / scale
     mismatch_rate = F.col("mismatched_lines") / F.col("lines")
-    score = F.greatest(F.coalesce(F.col("level_z"), F.lit(0.0)),
-                       F.coalesce(F.col("change_z"), F.lit(0.0)),
-                       mismatch_rate * F.lit(10.0))
-    d = d.withColumn("mismatch_rate", mismatch_rate).withColumn("score", score)
-    reason: Column = (F.when(F.col("score") <= threshold, F.lit(None))
-                      .when(F.col("mismatch_rate") * 10.0 >= F.col("score"), F.lit("inconsistent_totals"))
-                      .when(F.coalesce(F.col("change"), F.lit(0.0)) < 0, F.lit("drop"))
-                      .otherwise(F.lit("spike")))
+    d = d.select("*", z.alias("deviation_z"), mismatch_rate.alias("mismatch_rate"))
+    d = d.withColumn("score", F.greatest(F.coalesce(F.col("deviation_z"), F.lit(0.0)),
+                                         F.col("mismatch_rate") * 10.0))
+    reason = (F.when(F.col("score") <= threshold, F.lit(None))
+              .when(F.col("mismatch_rate") * 10.0 >= F.col("score"), F.lit("inconsistent_totals"))
+              .when(F.col("deviation") < 0, F.lit("drop"))
+              .otherwise(F.lit("spike")))
     return d.select("country", "chain", "stock_date", "lines", "store_units", "total_units",
-                    "mismatched_lines", "negative_lines", "level_z", "change_z", "mismatch_rate",
-                    "score", reason.cast("string").alias("reason"))
+                    "mismatched_lines", "negative_lines", "baseline_units", "deviation_z",
+                    "mismatch_rate", "score", reason.cast("string").alias("reason"))
