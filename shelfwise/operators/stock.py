@@ -171,6 +171,22 @@ def pivot_chain_dates(by_chain_date: DataFrame, dates: list) -> DataFrame:
             .pivot("stock_date", dates).agg(F.sum("store_units")))
 
 
+def stock_days_back_pivot(sales: DataFrame, stock: DataFrame,
+                          lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The back-fill report as a cross-tab: one row per country, week and
+    chain, one column per day back (``d0`` = the week's last day ...
+    ``d6``) holding the in-store units of the snapshot chosen from that day;
+    all other cells are null.  Columns are fixed by the look-back length,
+    not by the data, so the schema is stable."""
+    by_date = stock_by_chain_date(sales, stock, lookback_days)
+    back = by_date.withColumn("days_back", F.datediff("week_end", "stock_date"))
+    labels = list(range(lookback_days + 1))
+    p = back.groupBy("country", "week_end", "chain").pivot("days_back", labels) \
+        .agg(F.first("store_units"))
+    return p.select("country", "week_end", "chain",
+                    *[F.col(str(i)).alias(f"d{i}") for i in labels])
+
+
 MERGE_KEYS = ("country", "week_end", "chain", "store_name", "barcode")
 
 

@@ -72,6 +72,11 @@ def stock_by_chain_date(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_by_chain_date(current_sales(spark, root), current_stock(spark, root))
 
 
+def stock_days_back_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Chain x days-back cross-tab of the chosen stock's in-store units."""
+    return stock.stock_days_back_pivot(current_sales(spark, root), current_stock(spark, root))
+
+
 def merge_sales_stock(spark: SparkSession, root: str) -> DataFrame:
     sales, stk = current_sales(spark, root), current_stock(spark, root)
     return stock.merge_sales_stock(sales, stock.stock_as_of(sales, stk))

@@ -22,6 +22,7 @@ JOBS = {
     "stock_lookback_summary": extracts.stock_lookback_summary,
     "stock_by_chain_date": extracts.stock_by_chain_date,
     "merge_sales_stock": extracts.merge_sales_stock,
+    "stock_days_back_pivot": extracts.stock_days_back_pivot,
     "load_window": extracts.load_window,
     "null_profile": extracts.null_profile,
     "unknown_barcodes": extracts.unknown_barcodes,
