@@ -76,6 +76,11 @@ def time_id_to_date(t) -> Column:
     return F.try_to_date(_col(t).cast("string"), "yyyyMMdd")
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def period_last_day(kind: str, period) -> Column:
     """Last day an extract period covers.
 

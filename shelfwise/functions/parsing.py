@@ -10,7 +10,9 @@ from ..tables import MEASURE
 # Text a catalogue uses for "no store ID yet".
 UNDEFINED = "No Definido"
 
-_BARCODE = r"^([0-9]+)(\.0*)?$"
+# Digits, optionally followed by '.' and zeros; the greedy leading '0*' leaves
+# at least one digit, so "000" keeps a single "0".
+_BARCODE = r"^0*([0-9]+)(\.0*)?$"
 
 
 def _col(c) -> Column:
@@ -24,7 +26,8 @@ def parse_number(c, dtype=MEASURE) -> Column:
     the source system does: ``'1.234,5'`` reads 1.2345.  Empty text and
     placeholders such as ``NA``, ``-`` or ``s/d`` read as null.
     """
-    return F.regexp_replace(_col(c), ",", "").try_cast(dtype)
+    # Plain substring replacement: no regular expression per value.
+    return F.replace(_col(c), F.lit(","), F.lit("")).try_cast(dtype)
 
 
 def parse_dmy_date(c) -> Column:
@@ -49,9 +52,8 @@ def normalize_barcode(c) -> Column:
     ``'75'``.  Anything else, including ``'No Definido'`` and text with spaces,
     gives null.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, _BARCODE, 1)
-    return F.when(c.rlike(_BARCODE), strip_leading_zeros(digits))
+    digits = F.regexp_extract(_col(c), _BARCODE, 1)
+    return F.when(digits != "", digits)
 
 
 def positive_int(c) -> Column:

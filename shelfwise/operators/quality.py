@@ -8,7 +8,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import normalize_barcode, parse_dmy_date, parse_number, period_last_day, positive_int
+from ..functions import (
+    normalize_barcode, parse_dmy_date, parse_number, period_last_day, positive_int, utc_date,
+)
 from ..tables import MEASURE, STOCK_MEASURES
 from .joins import bounded_broadcast
 from .weekly import product_ids
@@ -117,7 +119,7 @@ def missing_extracts(sales_raw: DataFrame, stock_raw: DataFrame, countries: Data
 
 
 def _lateness(kind: str) -> Column:
-    landed_day = F.to_date(F.col("landed_at"))
+    landed_day = utc_date("landed_at")
     return F.datediff(landed_day, period_last_day(kind, "period"))
 
 

@@ -26,10 +26,21 @@ from ..tables import measure_sum, SALES_MEASURES, STOCK_MEASURES
 LOOKBACK_DAYS = 6
 
 
-def sales_week_spans(sales: DataFrame) -> DataFrame:
+def sales_week_chains(sales: DataFrame) -> DataFrame:
+    """One row per country, week span and chain of parsed sales lines with a
+    readable week end, with its line count.  Small: the look-back derives
+    both the week spans and the selling chains from it, so the sales lines
+    are scanned once for the decision."""
+    return (sales.where(F.col("week_end").isNotNull())
+            .groupBy("country", "week_start", "week_end", "chain")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def sales_week_spans(sales: DataFrame, week_chains: DataFrame | None = None) -> DataFrame:
     """Distinct (country, week_start, week_end) of parsed sales lines whose
     bounds both parsed."""
-    return (sales.where(F.col("week_start").isNotNull() & F.col("week_end").isNotNull())
+    wc = sales_week_chains(sales) if week_chains is None else week_chains
+    return (wc.where(F.col("week_start").isNotNull())
             .select("country", "week_start", "week_end").distinct())
 
 
@@ -79,8 +90,9 @@ def snapshot_decisions(sales: DataFrame, stock: DataFrame,
     if not 0 <= lookback_days <= 6:
         raise ValueError("the look-back must stay inside the sales week (0 to 6 days)")
     profile = stock_day_profile(stock) if profile is None else profile
+    week_chains = sales_week_chains(sales)
     in_week = profile.join(
-        _week_days(sales_week_spans(sales)).withColumnRenamed("day", "stock_date"),
+        _week_days(sales_week_spans(sales, week_chains)).withColumnRenamed("day", "stock_date"),
         ["country", "stock_date"])
     age = F.datediff("week_end", "stock_date")
     stock_side = in_week.select(
@@ -88,8 +100,7 @@ def snapshot_decisions(sales: DataFrame, stock: DataFrame,
         F.when(age == 0, F.col("stock_date")).alias("end_date"),
         F.when((age >= 1) & (age <= lookback_days), F.col("stock_date")).alias("back_date"),
         F.lit(False).alias("has_sales"))
-    sales_side = (sales.where(F.col("week_end").isNotNull())
-                  .select("country", "week_end", "chain").distinct()
+    sales_side = (week_chains.select("country", "week_end", "chain").distinct()
                   .select("country", "week_end", "chain",
                           F.lit(None).cast("date").alias("end_date"),
                           F.lit(None).cast("date").alias("back_date"),
@@ -206,8 +217,10 @@ def merge_sales_stock(sales: DataFrame, chosen_stock: DataFrame) -> DataFrame:
                               for m in ("sales_units", "sales_amount")],
                             *STOCK_MEASURES)
     measures = ("sales_units", "sales_amount") + STOCK_MEASURES
+    # array_min(collect_set(...)) is the smallest sub-chain, like min(), but
+    # keeps the aggregation hash-based (min on text would sort every line).
     return (s.unionByName(k).groupBy(*MERGE_KEYS)
-            .agg(F.min("sub_chain").alias("sub_chain"),
+            .agg(F.array_min(F.collect_set("sub_chain")).alias("sub_chain"),
                  *[measure_sum(m).alias(m) for m in measures]))
 
 

@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import label_week_end, normalize_barcode, parse_dmy_date, parse_number, period_last_day
+from ..functions import (
+    label_week_end, normalize_barcode, parse_dmy_date, parse_number, period_last_day, utc_date,
+)
 from ..operators import clean, restate, stock, weekly
 from ..operators.quality import LATE_AFTER_DAYS
 from ..plans.restatement import run_apply_redeliveries
@@ -98,8 +100,8 @@ def stream_latest_stock(spark: SparkSession, root: str) -> DataFrame:
 # --- lines and late lines per landing day -------------------------------------
 
 def _landing_counts(lines: DataFrame, kind: str) -> DataFrame:
-    late = F.datediff(F.to_date("landed_at"), period_last_day(kind, "period")) > LATE_AFTER_DAYS
-    return lines.select("country", F.to_date("landed_at").alias("landed_day"),
+    late = F.datediff(utc_date("landed_at"), period_last_day(kind, "period")) > LATE_AFTER_DAYS
+    return lines.select("country", utc_date("landed_at").alias("landed_day"),
                         F.lit(1 if kind == "sales" else 0).alias("s"),
                         F.lit(1 if kind == "stock" else 0).alias("k"),
                         late.cast("int").alias("late"))
