@@ -92,6 +92,15 @@ def reference_sql(name: str) -> str:
                     encoding="utf-8").read()
         fact = "\n".join(l for l in fact.splitlines() if not l.startswith("--"))
         text = text.replace("{weekly_fact}", fact)
+    if "{compare}" in text:
+        cmp = open(os.path.join(os.path.dirname(__file__), "compare_inventory_snapshots.sql"),
+                   encoding="utf-8").read()
+        text = text.replace("{compare}", "\n".join(l for l in cmp.splitlines()
+                                                   if not l.startswith("--")))
+    week_cols = ",\n       ".join(
+        f"CAST(max(b.v) FILTER (WHERE b.iso_week = {w}) AS DECIMAL(20,4)) AS w{w:02d}"
+        for w in range(1, 27))
+    text = text.replace("{week_cols}", week_cols)
     for key, value in {
         "{audit}": audit.replace("WITH ", "", 1).replace("\nSELECT sheet_row", ",\naudit AS (\nSELECT sheet_row", 1) + ")",
         "{current_lines}": CURRENT_LINES.strip(),

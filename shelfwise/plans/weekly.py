@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clean, stock, weekly
 from ..operators.quality import null_profile, unknown_barcodes
+from ..session import ensure_checkpoint_dir
 from ..sources.extracts import scan_sales, scan_stock
 from ..sources.sinks import publish
 from ..tables import read_table
@@ -115,18 +116,21 @@ def run_weekly_load(spark: SparkSession, root: str, out: str, countries=None,
     chosen = stock.stock_as_of(inp.sales, inp.stock)
     lines = weekly.weekly_lines(inp.sales, chosen)
     resolved = weekly.resolve_lines(lines, inp.catalogue, inp.products, inp.calendar)
-    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    # The resolved lines feed both the fact and the quarantine.  They are
+    # staged as a table in the shared checkpoint folder: both outputs read it
+    # instead of recomputing the look-back, and a lost executor costs a
+    # re-read, not a recomputation from the extracts.
+    stage = os.path.join(ensure_checkpoint_dir(spark), "weekly_load", uuid.uuid4().hex)
+    resolved.write.partitionBy("country").parquet(stage)
+    staged = spark.read.parquet(stage)
     paths = {name: os.path.join(out, name) for name in
              ("fact", "rejects", "reconcile_totals", "null_profile", "unknown_barcodes")}
-    try:
-        publish(weekly.aggregate_fact(resolved), paths["fact"], ["country", "time_id"])
-        publish(weekly.aggregate_rejects(resolved), paths["rejects"], ["country", "week_end"])
-        publish(weekly.reconcile_totals(lines, inp.catalogue), paths["reconcile_totals"],
-                ["country", "week_end"])
-        raw_sales = scan_sales(spark, root, countries, weeks, current=False)
-        publish(null_profile(clean.clean_sales(raw_sales)), paths["null_profile"], ["country"])
-        publish(unknown_barcodes(inp.sales, inp.stock, inp.products), paths["unknown_barcodes"],
-                ["country"])
-    finally:
-        resolved.unpersist()
+    publish(weekly.aggregate_fact(staged), paths["fact"], ["country", "time_id"])
+    publish(weekly.aggregate_rejects(staged), paths["rejects"], ["country", "week_end"])
+    publish(weekly.reconcile_totals(lines, inp.catalogue), paths["reconcile_totals"],
+            ["country", "week_end"])
+    raw_sales = scan_sales(spark, root, countries, weeks, current=False)
+    publish(null_profile(clean.clean_sales(raw_sales)), paths["null_profile"], ["country"])
+    publish(unknown_barcodes(inp.sales, inp.stock, inp.products), paths["unknown_barcodes"],
+            ["country"])
     return paths
