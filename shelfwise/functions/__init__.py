@@ -13,13 +13,16 @@ from .parsing import (
 from .calendar import (
     business_week, business_year, date_to_time_id, format_date, iso_week_label,
     iso_year, iso_week, label_week_end, label_week_start, period_last_day,
-    time_id_to_date, trailing_weeks, utc_date,
+    time_id_to_date, trailing_weeks, utc_date, week_bounds,
 )
 
+# Day-month-year text to a date.
+parse_date = parse_dmy_date
+
 __all__ = [
     "composite_key", "normalize_barcode", "normalize_id", "parse_dmy_date",
     "parse_number", "positive_int", "strip_leading_zeros",
     "business_week", "business_year", "date_to_time_id", "format_date",
     "iso_week_label", "iso_year", "iso_week", "label_week_end",
-    "label_week_start", "period_last_day", "time_id_to_date", "trailing_weeks", "utc_date",
+    "label_week_start", "period_last_day", "time_id_to_date", "trailing_weeks", "utc_date", "week_bounds", "parse_date",
 ]

@@ -23,6 +23,11 @@ def label_week_end(label) -> Column:
     return parse_dmy_date(F.split_part(_col(label), F.lit(" "), F.lit(-1)))
 
 
+def week_bounds(label) -> tuple[Column, Column]:
+    """The week's first and last day from its label (third and last tokens)."""
+    return label_week_start(label), label_week_end(label)
+
+
 def iso_year(d) -> Column:
     """ISO week-based year of a date."""
     return F.extract(F.lit("YEAROFWEEK"), _col(d)).cast("int")

@@ -90,17 +90,49 @@ def unmapped_rows(catalogue: DataFrame) -> DataFrame:
     return catalogue.where(is_unmapped())
 
 
+def prepare_masters(master: DataFrame, chains: DataFrame, countries=None,
+                    catalogue: str = FACT_CATALOGUE) -> tuple[DataFrame, DataFrame]:
+    """Master stores with an ID (as a long) in one catalogue, and the chain
+    rows of the chosen countries (all countries when None)."""
+    m = (master.where((F.col("catalogue") == catalogue) & F.col("store_id").isNotNull())
+         .withColumn("store_id", F.col("store_id").cast("long")))
+    c = chains if countries is None else chains.where(F.col("country").isin(list(countries)))
+    return m, c
+
+
 def master_matches(master: DataFrame) -> DataFrame:
     """Fact-catalogue stores by store code and chain: the greatest ID."""
-    return (master.where((F.col("catalogue") == FACT_CATALOGUE) & F.col("store_id").isNotNull())
-            .groupBy("store_code", "chain_id").agg(F.max("store_id").alias("master_id")))
+    m, _ = prepare_masters(master, master.limit(0))
+    return m.groupBy("store_code", "chain_id").agg(F.max("store_id").alias("master_id"))
 
 
-def _audit(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
-    chain_rows = chains.select("country", "sub_chain", "client_group", "chain_id",
+def select_stores(catalogue: DataFrame, names: DataFrame) -> DataFrame:
+    """Catalogue rows whose (country, store name) is among ``names`` (semi join)."""
+    return catalogue.join(names.select("country", "store_name").distinct(),
+                          ["country", "store_name"], "left_semi")
+
+
+def attach_chain(stores_: DataFrame, chains: DataFrame) -> DataFrame:
+    """Add client group, chain ID and name and sub-chain name by country and
+    sub-chain (text exact); ``_chain`` tells whether a chain row matched."""
+    chain_rows = chains.select("country", "sub_chain", "client_group", "chain_id", "chain_name",
                                "sub_chain_name", F.lit(True).alias("_chain"))
-    u = unmapped_rows(catalogue).join(bounded_broadcast(chain_rows), ["country", "sub_chain"], "left")
-    u = u.join(bounded_broadcast(master_matches(master)), ["store_code", "chain_id"], "left")
+    return stores_.join(bounded_broadcast(chain_rows), ["country", "sub_chain"], "left")
+
+
+def match_store_master(stores_: DataFrame, master: DataFrame) -> DataFrame:
+    """Left join on store code and chain ID to the fact catalogue's greatest
+    matching store ID (``master_id``, null when the store is unregistered)."""
+    return stores_.join(bounded_broadcast(master_matches(master)), ["store_code", "chain_id"], "left")
+
+
+def unregistered(stores_: DataFrame, master: DataFrame) -> DataFrame:
+    """Stores with no fact-catalogue row of the same code and chain (anti join)."""
+    return stores_.join(master_matches(master), ["store_code", "chain_id"], "left_anti")
+
+
+def _audit(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
+    u = match_store_master(attach_chain(unmapped_rows(catalogue), chains), master)
     status = (F.when(F.col("_chain").isNull() | F.col("client_group").isNull(), F.lit("unknown_chain"))
               .when(F.col("master_id").isNotNull(), F.lit("resolved"))
               .otherwise(F.lit("unregistered")))
@@ -152,38 +184,59 @@ def with_registration_defaults(form: DataFrame) -> DataFrame:
         F.lit(d["TipoDirID"]).cast("int").alias("TipoDirID"))
 
 
-def rank_form(form: DataFrame) -> DataFrame:
-    """Gap-free ranks 1..n by chain ID, store code and street, independent of
-    partitioning.
+def allocate_ids(df: DataFrame, group: str, order_by: list[str], name: str = "rank",
+                 seed: int | None = None) -> DataFrame:
+    """Gap-free numbers ``seed+1 .. seed+n`` in (``group``, ``order_by``)
+    order, independent of partitioning.
 
-    Rows are numbered within each chain in parallel; each chain's offset is
-    the running total of the row counts of the chains before it, computed
-    on the small per-chain count table (one row per chain).
+    Rows are numbered within each ``group`` value in parallel; each group's
+    offset is the running total of the row counts of the groups before it,
+    computed on the small per-group count table (one row per group, e.g.
+    per chain), so no step puts all rows in one task.
     """
-    order = [F.col("SucCodCliente").asc_nulls_first(), F.col("DirCalle").asc_nulls_first(),
-             F.col("country").asc_nulls_first(), F.col("SucNombre").asc_nulls_first()]
-    counts = form.groupBy("CadID").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col("CadID").asc_nulls_first()).rowsBetween(
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(F.col(group).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select("CadID", F.coalesce(F.sum("_n").over(running), F.lit(0))
+    offsets = counts.select(group, F.coalesce(F.sum("_n").over(running), F.lit(0))
                             .alias("_offset")).alias("o")
-    f = form.alias("f")
-    joined = f.join(offsets, F.col("f.CadID").eqNullSafe(F.col("o.CadID"))).select("f.*", "o._offset")
-    within = Window.partitionBy("CadID").orderBy(*order)
-    return joined.withColumn("rank", (F.row_number().over(within) + F.col("_offset")).cast("long")) \
-        .drop("_offset")
+    f = df.alias("f")
+    joined = f.join(offsets, F.col(f"f.{group}").eqNullSafe(F.col(f"o.{group}"))) \
+        .select("f.*", "o._offset")
+    within = Window.partitionBy(group).orderBy(*order)
+    number = F.row_number().over(within) + F.col("_offset") + F.lit(seed or 0)
+    return joined.withColumn(name, number.cast("long")).drop("_offset")
+
+
+def rank_form(form: DataFrame) -> DataFrame:
+    """Gap-free ranks 1..n of form rows by chain ID, store code and street
+    (then country and name, so ties are deterministic)."""
+    return allocate_ids(form, "CadID", ["SucCodCliente", "DirCalle", "country", "SucNombre"])
+
+
+def last_row(df: DataFrame, order_col: str, group: str = "catalogue") -> DataFrame:
+    """Top-1 per group: the row with the greatest ``order_col`` (ties broken
+    by the whole row), e.g. the last store or address of each catalogue.
+    A grouped ``max`` of a struct, so each task keeps one row per group."""
+    others = [c for c in df.columns if c not in (group, order_col)]
+    return (df.where(F.col(order_col).isNotNull())
+            .groupBy(group).agg(F.max(F.struct(order_col, *others)).alias("_top"))
+            .select(group, *[F.col(f"_top.{c}").alias(c) for c in [order_col, *others]]))
 
 
 def latest_master_ids(master: DataFrame) -> DataFrame:
     """Per catalogue: the last store, address and address-entity numbers, and
-    the address number on the row holding the last entity number."""
-    return master.groupBy("catalogue").agg(
+    the address number on the row holding the last entity number (the row
+    ``last_row`` picks by entity number)."""
+    ids = master.groupBy("catalogue").agg(
         F.max("store_id").alias("last_store_id"),
-        F.max("address_id").alias("last_address_id"),
-        F.max("address_entity_id").alias("last_entity_id"),
-        F.max(F.struct("address_entity_id", "address_id")).alias("_at")).select(
-        "catalogue", "last_store_id", "last_address_id", "last_entity_id",
-        F.col("_at.address_id").alias("address_id_at_last_entity"))
+        F.max("address_id").alias("last_address_id"))
+    at_entity = last_row(master.select("catalogue", "address_entity_id", "address_id"),
+                         "address_entity_id")
+    return ids.join(at_entity, "catalogue", "left").select(
+        "catalogue", "last_store_id", "last_address_id",
+        F.col("address_entity_id").alias("last_entity_id"),
+        F.col("address_id").alias("address_id_at_last_entity"))
 
 
 def _seeds(master: DataFrame) -> DataFrame:
@@ -242,6 +295,30 @@ def catalogue_layout(rows: DataFrame, catalogue: str, layouts: dict) -> DataFram
     return rows.where(F.col("catalogue") == catalogue).select(*layouts[catalogue])
 
 
+def store_layout(rows: DataFrame, catalogue: str) -> DataFrame:
+    """New store rows of one catalogue in its 17, 18 or 19 columns."""
+    return catalogue_layout(rows, catalogue, STORE_LAYOUTS)
+
+
+def address_layout(rows: DataFrame, catalogue: str) -> DataFrame:
+    """New address rows of one catalogue in its 11 or 13 columns."""
+    return catalogue_layout(rows, catalogue, ADDRESS_LAYOUTS)
+
+
+def onboard_stores(form: DataFrame, master: DataFrame) -> dict[str, DataFrame]:
+    """The six registration tables: store and address rows with new IDs for
+    each master catalogue, in each catalogue's own layout."""
+    store_rows, address_rows = new_store_rows(form, master), new_address_rows(form, master)
+    out = {}
+    for c in CATALOGUES:
+        out[f"{c}_stores"] = store_layout(store_rows, c)
+        out[f"{c}_addresses"] = address_layout(address_rows, c)
+    return out
+
+
+onboarding_defaults = with_registration_defaults
+
+
 def patch_store_ids(catalogue: DataFrame, audit: DataFrame) -> DataFrame:
     """Every catalogue row with a store ID: its own when mapped, else the
     greatest resolved ID of the audit for its country and name."""

@@ -84,20 +84,28 @@ def resolve_lines(lines: DataFrame, catalogue: DataFrame, products: DataFrame,
     return r.withColumn("reason", reason)
 
 
+def to_fact_layout(df: DataFrame, keys=("country", "product_id", "store_id", "time_id")) -> DataFrame:
+    """The fact's column layout: keys, then the thirteen measures in order.
+
+    Measures the weekly load does not carry (customer sales, staple and all
+    value measures) are constant zeros; adding them after the aggregation
+    keeps them out of the shuffle.
+    """
+    zero = F.lit(0).cast(MEASURE)
+    return df.select(*keys, *[F.col(m).cast(MEASURE).alias(m) if m in df.columns else zero.alias(m)
+                              for m in FACT_MEASURES])
+
+
 def aggregate_fact(resolved: DataFrame) -> DataFrame:
     """Sum resolved lines to one row per product, store and week.
 
-    Nulls count as 0.  The seven measures the weekly load does not carry are
-    added as constant zeros after the aggregation.
+    Rows with a failing reason (which covers every null key) are dropped;
+    nulls count as 0, so an all-null group sums to 0.
     """
-    zero = F.lit(0).cast(MEASURE)
     summed = (resolved.where(F.col("reason").isNull())
               .groupBy("country", "product_id", "store_id", "time_id")
               .agg(*[measure_sum(m).alias(m) for m in LINE_MEASURES]))
-    carried = {"sales_units", "sales_amount", "store_units", "dc_units",
-               "transit_units", "total_units"}
-    return summed.select("country", "product_id", "store_id", "time_id",
-                         *[F.col(m) if m in carried else zero.alias(m) for m in FACT_MEASURES])
+    return to_fact_layout(summed)
 
 
 def aggregate_rejects(resolved: DataFrame) -> DataFrame:

@@ -78,13 +78,9 @@ def run_registration(spark: SparkSession, form: DataFrame, master: DataFrame,
     """Append new store and address rows to each catalogue's tables under
     ``out`` (``<catalogue>_stores`` and ``<catalogue>_addresses``), each in
     that catalogue's own layout."""
-    store_rows = stores.new_store_rows(form, master)
-    address_rows = stores.new_address_rows(form, master)
     paths = {}
-    for c in stores.CATALOGUES:
-        for kind, rows, layouts in (("stores", store_rows, stores.STORE_LAYOUTS),
-                                    ("addresses", address_rows, stores.ADDRESS_LAYOUTS)):
-            path = os.path.join(out, f"{c}_{kind}")
-            stores.catalogue_layout(rows, c, layouts).write.mode("append").parquet(path)
-            paths[f"{c}_{kind}"] = path
+    for name, rows in stores.onboard_stores(form, master).items():
+        path = os.path.join(out, name)
+        rows.write.mode("append").parquet(path)
+        paths[name] = path
     return paths

@@ -72,3 +72,9 @@ def test_time_id_round_trip(spark):
     df = spark.createDataFrame([(20240107,)], "t long")
     assert df.select(fn.date_to_time_id(fn.time_id_to_date("t"))).first()[0] == 20240107
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_week_bounds_pair(spark):
+    start, end = fn.week_bounds("v")
+    df = spark.createDataFrame([("Semana 01 1-1-2024 al 7-1-2024",)], "v string")
+    assert df.select(start, end).first() == (dt.date(2024, 1, 1), dt.date(2024, 1, 7))

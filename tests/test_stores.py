@@ -118,3 +118,43 @@ def test_alias_chain_needs_several_rounds(spark):
                                 "store_id_raw string, sub_chain string, sheet_row int")
     got = {r.store_name: (r.cluster, r.names, r.codes) for r in graph.store_alias_clusters(cat).collect()}
     assert got == {"n1": ("c1", 3, 3), "n2": ("c1", 3, 3), "n3": ("c1", 3, 3)}
+
+
+def test_registration_tables_use_each_catalogue_layout(spark, sf001):
+    cat = read_table(spark, sf001, "store_catalogue")
+    chains = read_table(spark, sf001, "chain_catalogue")
+    master = read_table(spark, sf001, "store_master")
+    tables = stores.onboard_stores(stores.onboarding_form(cat, chains, master), master)
+    widths = {name: len(df.columns) for name, df in tables.items()}
+    assert widths == {"CIG_stores": 17, "CAT_stores": 18, "MAS_stores": 19,
+                      "CIG_addresses": 11, "CAT_addresses": 13, "MAS_addresses": 13}
+    assert tables["MAS_stores"].where("SucPromotor = 1").count() == tables["MAS_stores"].count()
+
+
+def test_allocate_ids_continue_a_seed_in_group_order(spark):
+    # Made-up rows in three groups.
+    df = spark.createDataFrame([(2, "b"), (1, "z"), (2, "a"), (3, "c"), (1, "y")], "g int, k string")
+    got = sorted((r.g, r.k, r.rank) for r in stores.allocate_ids(df.repartition(3), "g", ["k"],
+                                                                  seed=100).collect())
+    assert got == [(1, "y", 101), (1, "z", 102), (2, "a", 103), (2, "b", 104), (3, "c", 105)]
+
+
+def test_last_row_per_group(spark):
+    df = spark.createDataFrame([("CAT", 4, 9), ("CAT", 6, 5), ("CAT", 6, 7), ("CIG", None, 1)],
+                               "catalogue string, address_entity_id long, address_id long")
+    got = {r.catalogue: (r.address_entity_id, r.address_id)
+           for r in stores.last_row(df, "address_entity_id").collect()}
+    assert got == {"CAT": (6, 7)}
+
+
+def test_semi_and_anti_joins_on_store_keys(spark, sf001):
+    cat = read_table(spark, sf001, "store_catalogue")
+    master = read_table(spark, sf001, "store_master")
+    chains = read_table(spark, sf001, "chain_catalogue")
+    names = stores.unmapped_rows(cat).select("country", "store_name")
+    picked = stores.select_stores(cat, names)
+    assert picked.count() >= names.distinct().count()
+    withchain = stores.attach_chain(stores.unmapped_rows(cat), chains)
+    matched = stores.match_store_master(withchain, master)
+    missing = stores.unregistered(withchain, master)
+    assert matched.where("master_id is null").count() == missing.count()
