@@ -15,23 +15,25 @@ _BROADCAST_CONF = "shelfwise.broadcast.maxRows"
 _VERDICTS: dict[tuple[str, int, int], bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
+                      remember: bool = True) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows.
 
     The bound is checked with a ``limit(max_rows + 1).count()``, which stops
     reading as soon as the bound is exceeded.  Otherwise ``df`` is returned
     unhinted and the join falls back to a shuffle join.  The verdict is
-    remembered per Spark application and plan, so a dimension used by many
-    jobs of one session is checked once.
+    remembered per Spark application and plan (unless ``remember`` is
+    false), so a dimension used by many jobs of one session is checked once.
     """
     spark = df.sparkSession
     if max_rows is None:
         max_rows = int(spark.conf.get(_BROADCAST_CONF, str(BROADCAST_MAX_ROWS)))
     key = (spark.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _VERDICTS.get(key)
+    small = _VERDICTS.get(key) if remember else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _VERDICTS[key] = small
+        if remember:
+            _VERDICTS[key] = small
     return F.broadcast(df) if small else df
 
 
