@@ -289,10 +289,3 @@ def viewer_weekly_totals(viewer: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("barcode").alias("barcodes"))
 
-
-__all__ = [
-    "FACT_SPEC", "RestateSpec", "VIEWER_SPEC", "WAREHOUSE_SPEC",
-    "apply_in_order", "collapse", "collapse_batch", "compare_inventory_snapshots",
-    "inventory_pivot_with_totals", "prefer_new", "prefer_new_nonzero", "redelivery_impact",
-    "restate", "restate_fact", "restate_viewer", "restate_warehouse", "viewer_weekly_totals",
-]

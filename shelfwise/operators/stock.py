@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..tables import SALES_MEASURES, STOCK_MEASURES, measure_sum
+from ..tables import STOCK_MEASURES, measure_sum
 from .joins import bounded_broadcast
 
 LOOKBACK_DAYS = 6
@@ -228,9 +228,3 @@ def merge_sales_stock(sales: DataFrame, chosen_stock: DataFrame) -> DataFrame:
             .agg(F.array_min(F.collect_set("sub_chain")).alias("sub_chain"),
                  *[measure_sum(m).alias(m) for m in measures]))
 
-
-__all__ = [
-    "LOOKBACK_DAYS", "MERGE_KEYS", "SALES_MEASURES", "active_chains", "assign_week",
-    "merge_sales_stock", "pivot_chain_dates", "sales_week_spans", "snapshot_decisions",
-    "stock_as_of", "stock_by_chain_date", "stock_day_profile", "stock_lookback_summary",
-]

@@ -8,6 +8,7 @@ query run the stream on a fresh state folder and return the final result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,13 +139,13 @@ def stream_late_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- incremental weekly fact --------------------------------------------------
 
-def _raw_lines(lines: DataFrame) -> DataFrame:
+def _keep_lines(lines: DataFrame) -> DataFrame:
+    """The incremental fact keeps each current file's raw lines."""
     return lines
 
 
-def _affected_weeks(spark: SparkSession, winners: list, kind: str) -> list[str]:
+def _affected_weeks(winners: list, kind: str) -> list[str]:
     """Sales weeks (their Sunday, ISO text) touched by the winning files."""
-    import datetime as dt
     out = set()
     for w in winners:
         if kind == "sales":
@@ -195,10 +196,10 @@ def run_stream_weekly_fact(spark: SparkSession, sales_src: DataFrame, stock_src:
             resolved.unpersist()
 
     def on_sales(batch: DataFrame, _epoch: int) -> None:
-        recompute(_affected_weeks(spark, replace_current(batch, sales_state, _raw_lines), "sales"))
+        recompute(_affected_weeks(replace_current(batch, sales_state, _keep_lines), "sales"))
 
     def on_stock(batch: DataFrame, _epoch: int) -> None:
-        recompute(_affected_weeks(spark, replace_current(batch, stock_state, _raw_lines), "stock"))
+        recompute(_affected_weeks(replace_current(batch, stock_state, _keep_lines), "stock"))
 
     run_available(sales_src.writeStream.foreachBatch(on_sales), os.path.join(sales_state, "checkpoint"))
     run_available(stock_src.writeStream.foreachBatch(on_stock), os.path.join(stock_state, "checkpoint"))

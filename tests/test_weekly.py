@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import clean, stock, weekly
 from shelfwise.plans import weekly as plan
-from shelfwise.tables import read_table
 
 from . import builders
 
