@@ -161,7 +161,8 @@ def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: Dat
             [(row.batch_id, row.delivered_at, dt.datetime.now(dt.timezone.utc))],
             "batch_id long, delivered_at timestamp, applied_at timestamp")
         entry.write.mode("append").parquet(log_path)
-    return spark.read.schema(schema).parquet(hist_path)
+    # Stored partitioned by week, which moves time_id last; restore the order.
+    return spark.read.schema(schema).parquet(hist_path).select(*schema.fieldNames())
 
 
 def run_refresh_history(spark: SparkSession, root: str, history_path: str,

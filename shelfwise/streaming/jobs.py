@@ -235,7 +235,9 @@ def run_stream_redelivery_merge(spark: SparkSession, history: DataFrame, batches
     run_available(batches.writeStream.foreachBatch(handle), os.path.join(state, "checkpoint"))
     spec = restate.WAREHOUSE_SPEC
     schema = restate.collapse(history, spec).schema
-    return spark.read.schema(schema).parquet(os.path.join(state, "merge", "history"))
+    # The history is stored partitioned by week, which moves time_id last.
+    return spark.read.schema(schema).parquet(os.path.join(state, "merge", "history")) \
+        .select(*schema.fieldNames())
 
 
 def stream_redelivery_merge(spark: SparkSession, root: str) -> DataFrame:

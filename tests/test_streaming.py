@@ -20,7 +20,8 @@ def test_incremental_weekly_fact_equals_the_batch_load(spark, sf0001):
 def test_redelivery_stream_equals_ordered_application(spark, sf0001):
     got = jobs.stream_redelivery_merge(spark, sf0001)
     expected = restatement.apply_redeliveries(spark, sf0001)
-    assert_same(got.select(*expected.columns).collect(), expected.collect())
+    assert got.columns == expected.columns
+    assert_same(got.collect(), expected.collect())
 
 
 def test_a_later_file_retracts_the_earlier_one_and_restarts_do_not_double_count(spark, sf0001, tmp_dir):
