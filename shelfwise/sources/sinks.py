@@ -17,11 +17,18 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
 
     With dynamic partition overwrite a re-run of one week rewrites that
     week's partitions and leaves every other week untouched.
+
+    Rows are rebalanced on the partition columns before the write, so each
+    output partition gets a few files instead of one per upstream task.
+    Adaptive execution splits a partition larger than the advisory size (a
+    hot week or country) across several tasks and merges small ones.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
