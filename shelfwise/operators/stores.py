@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import positive_int
+from ..session import ensure_checkpoint_dir
 from ..tables import MEASURE
 from .joins import bounded_broadcast
 
@@ -189,23 +190,33 @@ def allocate_ids(df: DataFrame, group: str, order_by: list[str], name: str = "ra
     """Gap-free numbers ``seed+1 .. seed+n`` in (``group``, ``order_by``)
     order, independent of partitioning.
 
-    Rows are numbered within each ``group`` value in parallel; each group's
-    offset is the running total of the row counts of the groups before it,
-    computed on the small per-group count table (one row per group, e.g.
-    per chain), so no step puts all rows in one task.
+    The rows are range-partitioned and sorted on the whole order, so a large
+    group is split across tasks like any other key range.  The ranged rows
+    are checkpointed to the shared folder: their partition layout is then
+    fixed, and a lost executor re-reads it instead of re-sampling the ranges.
+    A row's number is its partition's offset (the running total of the row
+    counts of the partitions before it, one row per partition) plus its
+    position inside the partition.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col(group).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(group, F.coalesce(F.sum("_n").over(running), F.lit(0))
-                            .alias("_offset")).alias("o")
-    f = df.alias("f")
-    joined = f.join(offsets, F.col(f"f.{group}").eqNullSafe(F.col(f"o.{group}"))) \
-        .select("f.*", "o._offset")
-    within = Window.partitionBy(group).orderBy(*order)
-    number = F.row_number().over(within) + F.col("_offset") + F.lit(seed or 0)
-    return joined.withColumn(name, number.cast("long")).drop("_offset")
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = [F.col(c).asc_nulls_first() for c in [group, *order_by]]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
+    # monotonically_increasing_id is the partition index shifted left by 33
+    # bits plus the row's position in the partition.
+    placed = ranged.select(
+        "*", F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id()
+         - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0))
+                            .alias("_offset"))
+    # One row per partition: a bound known before the join.
+    number = F.col("_offset") + F.col("_pos") + F.lit(1) + F.lit(seed or 0)
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, number.cast("long")).drop("_part", "_pos", "_offset"))
 
 
 def rank_form(form: DataFrame) -> DataFrame:

@@ -139,6 +139,20 @@ def test_allocate_ids_continue_a_seed_in_group_order(spark):
     assert got == [(1, "y", 101), (1, "z", 102), (2, "a", 103), (2, "b", 104), (3, "c", 105)]
 
 
+def test_allocate_ids_split_a_hot_group_and_match_a_sorted_numbering(spark):
+    # Made-up rows: one group holds most of them, with a null group and null keys.
+    data = [(1, f"k{i:04d}") for i in range(900)] + [(2, f"k{i}") for i in range(40)] \
+        + [(None, "a"), (3, None), (3, "b"), (2, None)]
+    df = spark.createDataFrame(data, "g int, k string").repartition(5)
+    got = sorted((r.rank, r.g, r.k) for r in stores.allocate_ids(df, "g", ["k"], seed=7).collect())
+
+    def key(row):
+        g, k = row
+        return (g is not None, g or 0, k is not None, k or "")
+    expected = [(i + 8, g, k) for i, (g, k) in enumerate(sorted(data, key=key))]
+    assert got == expected
+
+
 def test_last_row_per_group(spark):
     df = spark.createDataFrame([("CAT", 4, 9), ("CAT", 6, 5), ("CAT", 6, 7), ("CIG", None, 1)],
                                "catalogue string, address_entity_id long, address_id long")
