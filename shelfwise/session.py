@@ -63,11 +63,6 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the checkpoint folder for a job's intermediate tables."""
-    return os.path.join(checkpoint_dir(spark), name)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; a fresh local folder only for a local
     session where ``spark.checkpoint.dir`` is unset (tests, laptops)."""
@@ -87,13 +82,14 @@ _SHIPPED: set[tuple[str, str]] = set()
 def ship_package(spark: SparkSession, package=None) -> None:
     """Make a Python package importable on the executors' Python workers.
 
-    Jobs that run Python on executors (archive and workbook parsing) need
-    this package there.  The package folder is zipped once per Spark
-    context into the shared checkpoint folder and added with ``addPyFile``;
-    deployments that already ship it (``--py-files``) lose nothing.
+    Jobs that run Python on executors need this package there.  The package
+    folder is zipped once per Spark context into a folder of the driver's
+    own; ``addPyFile`` serves it to the executors from there, so no shared
+    folder is involved.  Deployments that already ship it (``--py-files``)
+    lose nothing.
     """
     import sys
-    import uuid
+    import tempfile
     import zipfile
     if package is None:
         package = sys.modules[__name__.split(".")[0]]
@@ -102,9 +98,7 @@ def ship_package(spark: SparkSession, package=None) -> None:
     key = (spark.sparkContext.applicationId, folder)
     if key in _SHIPPED:
         return
-    out_dir = os.path.join(ensure_checkpoint_dir(spark), "packages", uuid.uuid4().hex)
-    os.makedirs(out_dir, exist_ok=True)
-    target = os.path.join(out_dir, f"{name}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-package-"), f"{name}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(folder):
             for f in files:
