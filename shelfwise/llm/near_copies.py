@@ -3,10 +3,9 @@
 Two documents link when the Jaccard similarity of their sets of distinct word
 n-grams reaches a threshold.  The join is exact:
 
-1. N-grams are ordered by rarity (counted over all documents in a table of
-   fixed size; any common order gives the same links) and only a document's
-   rarest ones, its *prefix*, are joined: two sets that are similar enough
-   always share a prefix n-gram.
+1. N-grams are ordered by rarity, counted over all documents, and only a
+   document's rarest ones, its *prefix*, are joined: two sets that are similar
+   enough always share a prefix n-gram, in whatever common order.
 2. Documents with equal sets are one *class* from the start, so copies never
    meet each other.
 3. Among the classes that share a prefix n-gram, all are first compared with
@@ -19,6 +18,8 @@ n-grams reaches a threshold.  The join is exact:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,10 +27,13 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import components
 from ..session import ensure_checkpoint_dir
-from .tasks import key_filter, map_arrow, may_hold, sum_vectors
+from .tasks import key_filter, map_arrow, may_hold
 from .words import SPACES, chunks, mix, shingles, words_of
 
-COUNTERS = 1 << 20
+# An n-gram is sent up to SENT times by one task; it is repeated from 2 on and
+# frequent from 32 on.  Each level has a table of so many bits.
+SENT, PACKED = 4, 1 << 22
+LEVELS = ((2, 1 << 27), (32, 1 << 23))
 _PIVOTS = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
 
 
@@ -43,9 +47,40 @@ def _sets(batches, k):
             yield part, [np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:])]
 
 
+class Rarity(NamedTuple):
+    """Which n-grams two documents or more have, and which many have: two bit
+    tables of fixed size, cut into ``1 << cut`` slices by the first bits of a
+    hash.  Errors only change the order of n-grams, never a result."""
+    cut: int
+    tables: list[np.ndarray]
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        part, rest = _split(grams, self.cut)
+        level = np.zeros(len(grams), np.uint64)
+        for table in self.tables:
+            size = len(table) * 8 >> self.cut
+            held = np.ones(len(grams), bool)
+            for slot in _slots(rest, size):
+                slot = part * size + slot
+                held &= (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+            level += held
+        return level
+
+
+def _split(grams, cut):
+    """The slice of each hash, and 32 further bits."""
+    return ((grams >> np.uint64(64 - cut)).astype(np.int64),
+            ((grams >> np.uint64(32 - cut)) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+
+
+def _slots(rest, size):
+    rest = rest.astype(np.int64)
+    return (rest * 0x2545F491 >> 20) % size, (rest * 0x1B873593 >> 17) % size
+
+
 def _prefix(grams, rarity, percent):
     """The rarest n-grams of a set, rarest first; similar sets share one."""
-    order = (rarity[grams & np.uint64(COUNTERS - 1)] << np.uint64(56)) | (grams >> np.uint64(8))
+    order = (rarity.levels(grams) << np.uint64(62)) | (grams >> np.uint64(2))
     size = len(grams) - -(-percent * len(grams) // 100) + 1
     return grams[np.argsort(order, kind="stable")[:size]]
 
@@ -56,14 +91,48 @@ def _class(grams):
                 + np.uint64(len(grams))).view(np.int64))
 
 
-def _rarity(docs, k):
-    def count(batches):
-        total = np.zeros(COUNTERS)
+def _rarity(docs: DataFrame, k: int) -> Rarity:
+    """Counts the documents of every n-gram.  Tasks send the hashes of each
+    slice as one packed array; the number of slices grows with the input."""
+    cut = max(3, (docs.rdd.getNumPartitions() - 1).bit_length())
+
+    def pack(batches):
+        def packed(held):
+            gram, n = np.unique(np.concatenate(held), return_counts=True)
+            part, rest = _split(np.repeat(gram, np.minimum(n, SENT)), cut)
+            edges = np.searchsorted(part, np.arange((1 << cut) + 1))
+            return pa.record_batch([np.arange(1 << cut), pa.array(
+                [rest[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["slice", "grams"])
+        held, size = [], 0
         for _, sets in _sets(batches, k):
-            total += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64),
-                                 minlength=COUNTERS)
-        return total
-    return np.round(4 * np.log2(1 + sum_vectors(docs, count, np.float32))).astype(np.uint64)
+            held += sets
+            size += sum(map(len, sets))
+            if size > PACKED:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def count(table):
+        rest, n = np.unique(np.concatenate([np.frombuffer(v.as_buffer(), np.uint32) for v in table.column("grams")]),
+                            return_counts=True)
+        out = []
+        for least, bits in LEVELS:
+            table_ = np.zeros(bits >> cut, bool)
+            for slot in _slots(rest[n >= least], len(table_)):
+                table_[slot] = True
+            out.append(pa.array([np.packbits(table_).tobytes()], pa.binary()))
+        return pa.table([table.column("slice").slice(0, 1), *out], ["slice", "twice", "often"])
+
+    found = (map_arrow(docs.select("doc_id", "text"), pack, "slice long, grams binary")
+             .groupBy("slice").applyInArrow(count, "slice long, twice binary, often binary").toArrow())
+    tables = []
+    for name, (_, bits) in zip(("twice", "often"), LEVELS):
+        table = np.zeros((1 << cut, bits >> cut + 3), np.uint8)
+        for part, v in zip(found.column("slice").to_pylist(), found.column(name)):
+            table[part] = np.frombuffer(v.as_buffer(), np.uint8)
+        tables.append(table.ravel())
+    return Rarity(cut, tables)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -104,6 +173,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         for _, sets in _sets(batches, words):
             new = [(c, s) for s in sets if len(s) and (c := _class(s)) not in seen and not seen.add(c)]
             heads = [_prefix(s, rarity, percent) for _, s in new]
+            heads = [h[rarity.levels(h) > 0] for h in heads]
             if new:
                 yield pa.record_batch(
                     [np.concatenate(heads).view(np.int64),

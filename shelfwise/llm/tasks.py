@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
-FAN_IN = 24
+FAN_IN = 32
 PROBES = 4
 
 
@@ -26,9 +26,9 @@ def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable[p
 def sum_vectors(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
                 dtype=np.float64) -> np.ndarray:
     """The sum over all tasks of the fixed-size vector that ``fn`` makes of a
-    task's batches.  Tasks add up vectors in a tree of ``FAN_IN`` branches,
-    so none holds more than two at a time and the caller receives one.
-    ``fn`` of no batches gives the vector of an empty table."""
+    task's batches.  Tasks add up vectors in a tree of ``FAN_IN`` branches, so
+    the caller receives ``FAN_IN`` vectors at most, for any input.  ``fn`` of
+    no batches gives the vector of an empty table."""
     def first(batches):
         yield pa.record_batch([pa.array([fn(batches).astype(dtype).tobytes()], pa.binary())], ["v"])
 
@@ -43,11 +43,13 @@ def sum_vectors(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], np.ndarr
 
     parts = df.rdd.getNumPartitions()
     sums = map_arrow(df, first, "v binary")
-    while parts > 1:
+    while parts > FAN_IN:
         parts = -(-parts // FAN_IN)
         sums = sums.repartition(parts).mapInArrow(add, "v binary")
-    row = sums.first()
-    return fn(iter(())).astype(dtype) if row is None else np.frombuffer(row.v, dtype)
+    total = fn(iter(())).astype(dtype)
+    for v in sums.toArrow().column(0):
+        total = total + np.frombuffer(v.as_buffer(), dtype)
+    return total
 
 
 def key_filter(df: DataFrame, column: str, bits: int = 1 << 27) -> np.ndarray:

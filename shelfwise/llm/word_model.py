@@ -30,6 +30,7 @@ from .words import SPACES, chunks, mix, words_of
 CLASSES, OWN, SLOTS = 64, 24, 1 << 14
 FREQUENT = 1 << 20
 PART = 1 << 18
+TRAIN_TASKS = 6  # the training sample has a fixed size
 _END = np.uint64(0x5E17B3D1A2C4E6F9)
 
 
@@ -164,7 +165,7 @@ def score_texts(docs: DataFrame, learn: str = "true", sample_docs: int = 3000, r
     n_training = int(n[word == _END].sum())  # every text has one end
     share = min(1.0, sample_docs / max(n_training, 1))
     sample = (training.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30)).select("text")
-              .limit(2 * sample_docs).repartition(docs.sparkSession.sparkContext.defaultParallelism).checkpoint())
+              .limit(2 * sample_docs).repartition(TRAIN_TASKS).checkpoint())
     model = _train(sample, model, rounds) if n_training else model
 
     def score(batches):
