@@ -27,7 +27,7 @@ from ..session import ensure_checkpoint_dir
 from .tasks import map_arrow, sum_vectors
 from .words import SPACES, chunks, mix, words_of
 
-CLASSES, OWN, SLOTS = 64, 24, 1 << 14
+CLASSES, OWN, SLOTS = 64, 24, 1 << 13
 FREQUENT = 1 << 20
 PART = 1 << 18
 TRAIN_TASKS = 6  # the training sample has a fixed size
@@ -89,6 +89,7 @@ class WordModel(NamedTuple):
 
 def _train(texts: DataFrame, model: WordModel, rounds: int, rate: float = 0.7) -> WordModel:
     """AdaGrad steps along the gradient over all ``texts``."""
+    words, model = model[:2], model._replace(word=None, count=None)  # gradients need no counts
     past = np.full((SLOTS, CLASSES), 1e-8, np.float32)
     for _ in range(rounds):
         def gradient(batches, model=model):
@@ -111,10 +112,10 @@ def _train(texts: DataFrame, model: WordModel, rounds: int, rate: float = 0.7) -
         g = total[:-1].reshape(SLOTS, CLASSES) / max(total[-1], 1)
         past += g * g
         model = model._replace(weights=model.weights - rate * g / np.sqrt(past))
-    return model
+    return model._replace(word=words[0], count=words[1])
 
 
-def score_texts(docs: DataFrame, learn: str = "true", sample_docs: int = 3000, rounds: int = 12) -> DataFrame:
+def score_texts(docs: DataFrame, learn: str = "true", sample_docs: int = 3000, rounds: int = 10) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``learned``
     (whether the SQL condition ``learn`` holds), ``n_tokens``, ``n_known`` (tokens
     that training texts have), ``train_tokens``, ``base_score`` (log10
