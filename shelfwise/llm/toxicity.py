@@ -138,12 +138,19 @@ class ToxicityModel:
         their ``share`` among all labelled ones, not that of the sample."""
         scale = x.std() or 1.0
         weight = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / max((~toxic).sum(), 1))
-        features, beta = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2)
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(features @ beta, -30, 30)))
-            slope = features.T @ (weight * (p - toxic)) + 1e-4 * beta
-            curve = (features.T * (weight * p * (1 - p))) @ features + 1e-4 * np.eye(2)
-            beta -= np.clip(np.linalg.solve(curve, slope), -5, 5)
+        features, beta, ridge = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2), 1e-3
+
+        def loss(b):
+            v = features @ b
+            return (weight * (np.logaddexp(0, v) - toxic * v)).sum() + ridge / 2 * (b @ b)
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(features @ beta, -500, 500)))
+            slope = features.T @ (weight * (p - toxic)) + ridge * beta
+            curve = (features.T * (weight * p * (1 - p))) @ features + ridge * np.eye(2)
+            step = np.linalg.solve(curve, slope)
+            while loss(beta - step) > loss(beta) and abs(step).max() > 1e-9:
+                step /= 2
+            beta -= step
         self.slope, self.offset = beta[0] / scale, beta[1]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
