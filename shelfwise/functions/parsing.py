@@ -12,7 +12,7 @@ UNDEFINED = "No Definido"
 
 # Digits, optionally followed by '.' and zeros; the greedy leading '0*' leaves
 # at least one digit, so "000" keeps a single "0".
-_BARCODE = r"^0*([0-9]+)(\.0*)?$"
+_BARCODE = r"^0*([0-9]+)(\.0*)?\z"
 
 
 def _col(c) -> Column:
@@ -63,7 +63,7 @@ def positive_int(c) -> Column:
     """
     c = _col(c)
     value = c.try_cast("long")
-    return F.when(c.rlike(r"^[0-9]+$") & (value > 0), value)
+    return F.when(c.rlike(r"^[0-9]+\z") & (value > 0), value)
 
 
 def normalize_id(c) -> Column:

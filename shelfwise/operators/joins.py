@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped whole to every task.  Above it
@@ -12,35 +12,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 _BROADCAST_CONF = "shelfwise.broadcast.maxRows"
 
 
-_VERDICTS: dict[tuple[str, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
-                      remember: bool = True) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows.
 
     The bound is checked with a ``limit(max_rows + 1).count()``, which stops
     reading as soon as the bound is exceeded.  Otherwise ``df`` is returned
-    unhinted and the join falls back to a shuffle join.  The verdict is
-    remembered per Spark application and plan (unless ``remember`` is
-    false), so a dimension used by many jobs of one session is checked once.
+    unhinted and the join falls back to a shuffle join.  Every call checks
+    again, as the table may have grown.
     """
-    spark = df.sparkSession
     if max_rows is None:
-        max_rows = int(spark.conf.get(_BROADCAST_CONF, str(BROADCAST_MAX_ROWS)))
-    key = (spark.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _VERDICTS.get(key) if remember else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if remember:
-            _VERDICTS[key] = small
+        max_rows = int(df.sparkSession.conf.get(_BROADCAST_CONF, str(BROADCAST_MAX_ROWS)))
+    small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition where nulls match nulls on every key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -140,8 +140,8 @@ def restate(old: DataFrame, new: DataFrame, spec: RestateSpec) -> DataFrame:
     g = g.select("*", *_attribute_cols(spec, "n_"), *_attribute_cols(spec, "o_"))
     np_, op_ = F.col("_np") == 1, F.col("_op") == 1
     out = [F.col(k) for k in spec.keys]
-    out += [F.when(np_, F.col(f"n_{a}")).otherwise(F.col(f"o_{a}")).alias(a)
-            for a in spec.attributes]
+    # An array evaluates both sides, so a conflict on the side not taken is an error too.
+    out += [F.get(F.array(f"o_{a}", f"n_{a}"), F.col("_np")).alias(a) for a in spec.attributes]
     out += [prefer_new(F.col(f"n_{m}"), F.col(f"o_{m}"), np_).cast(MEASURE).alias(m)
             for m in spec.sales]
     out += [prefer_new_nonzero(F.col(f"n_{m}"), F.col(f"o_{m}"), np_, op_).cast(MEASURE).alias(m)
@@ -244,7 +244,8 @@ def inventory_pivot_with_totals(compared: DataFrame, year: int = 2024,
     output (groups x weeks, tiny) is then pivoted with explicit week values
     so the schema is fixed.
     """
-    c = compared.where(F.col("iso_year") == year)
+    # Weeks of other years have no column of their own (week 0) but count in the totals.
+    c = compared.withColumn("iso_week", F.when(F.col("iso_year") == year, F.col("iso_week")).otherwise(0))
     cubed = c.cube("client_group", "iso_week").agg(
         F.sum("final_units").alias("v"),
         F.grouping("client_group").alias("g_group"), F.grouping("iso_week").alias("g_week"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import STOCK_MEASURES, measure_sum
+from ..session import ensure_checkpoint_dir
 from .joins import bounded_broadcast
 
 LOOKBACK_DAYS = 6
@@ -134,10 +135,11 @@ def stock_as_of(sales: DataFrame, stock: DataFrame,
     if decisions is None:
         decisions = snapshot_decisions(sales, stock, lookback_days)
     # One row per country, chain and week that has a snapshot (bounded by
-    # chains x weeks, not by the extract volume): kept in memory, counted,
-    # and broadcast only under the bound, so the stock lines stream through
-    # the join and are never shipped.  A lost executor recomputes it.
-    chosen = bounded_broadcast(_chosen(decisions).cache(), remember=False).alias("c")
+    # chains x weeks, not by the extract volume): written once per call,
+    # counted, and broadcast only under the bound, so the stock lines stream
+    # through the join and are never shipped.
+    ensure_checkpoint_dir(stock.sparkSession)
+    chosen = bounded_broadcast(_chosen(decisions).checkpoint()).alias("c")
     s = stock.where(F.col("stock_date").isNotNull()).alias("s")
     cond = ((F.col("s.country") == F.col("c.country"))
             & (F.col("s.stock_date") == F.col("c.stock_date"))

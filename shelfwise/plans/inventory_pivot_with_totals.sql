@@ -1,6 +1,7 @@
 -- Client group x ISO week cross-tab of final inventory with row, column and grand totals.
 WITH c AS ({compare}),
-cells AS (SELECT client_group, iso_week, sum(final_units) AS v FROM c WHERE iso_year = 2024 GROUP BY ALL),
+cells AS (SELECT client_group, CASE WHEN iso_year = 2024 THEN iso_week ELSE 0 END AS iso_week, sum(final_units) AS v
+          FROM c GROUP BY ALL),
 rowsum AS (SELECT client_group, sum(v) AS total FROM cells GROUP BY ALL),
 allw AS (SELECT 'All' AS client_group, iso_week, sum(v) AS v FROM cells GROUP BY ALL),
 both_ AS (SELECT * FROM cells UNION ALL SELECT * FROM allw),
