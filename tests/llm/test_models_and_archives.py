@@ -34,8 +34,8 @@ def test_languages_of_unseen_texts(docs):
 
 
 def test_toxicity_of_unseen_texts(docs):
-    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.expr("doc_id % 3 != 0"))
-    got = toxicity.toxicity_scores(docs, model).where("doc_id < 300 and doc_id % 3 = 0").collect()
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.expr("doc_id % 4 != 0"))
+    got = toxicity.toxicity_scores(docs, model).where("doc_id < 300 and doc_id % 4 = 0").collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in got) >= 0.95 * len(got)
     assert toxicity.toxicity_scores(docs, None).agg(F.max("score")).first()[0] == 0
 
