@@ -138,7 +138,7 @@ class ToxicityModel:
         their ``share`` among all labelled ones, not that of the sample."""
         scale = x.std() or 1.0
         weight = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / max((~toxic).sum(), 1))
-        features, beta, ridge = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2), 1e-3
+        features, beta, ridge = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2), 1e-5
 
         def loss(b):
             v = features @ b
