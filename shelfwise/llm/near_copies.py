@@ -9,11 +9,12 @@ n-grams reaches a threshold.  The join is exact:
 2. Documents with equal sets are one *class* from the start, so copies never
    meet each other.
 3. Among the classes that share a prefix n-gram, all are first compared with
-   one centre.  Classes already connected need no further comparison; all
-   remaining pairs are compared, unless set sizes (length filter), the
-   position of the first shared n-gram (positional filter) or the spread of
-   the n-grams over hash ranges (suffix filter) rule a link out.  No pair is
-   compared twice.
+   one centre.  Those connected with it need no comparison with each other;
+   the others are compared with every class outside their own component.
+   Set sizes (length filter) and the position of the first shared n-gram
+   (positional filter) rule pairs out inside the join, the spread of the
+   n-grams over hash ranges (suffix filter) before sets are compared.  No
+   pair is compared twice.
 """
 
 from __future__ import annotations
@@ -223,32 +224,29 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     heads = sets.select("class", "n", "share", F.explode(F.arrays_zip("token", "pos")).alias("t")).select(
         F.col("t.token").alias("token"), "class", "n", "share", F.col("t.pos").alias("pos"))
 
-    def possible(pairs):
-        """Distinct pairs that the length and positional filters let through."""
-        need = F.ceil(F.lit(percent) * (F.col("an") + F.col("bn")) / F.lit(100 + percent) - F.lit(1e-9))
-        return (pairs.where(F.least("an", "bn") * 100 >= F.greatest("an", "bn") * percent)
-                .groupBy("a", "b", "an", "bn").agg(F.min("apos").alias("apos"), F.min("bpos").alias("bpos"))
-                .where(F.least(F.col("an") - F.col("apos"), F.col("bn") - F.col("bpos")) >= need)
-                .select("a", "b"))
-
-    def ends(x, y):
-        return [F.col(f"{t}.{c}").alias(f"{s}{c if c != 'class' else ''}")
-                for t, s in ((x, "a"), (y, "b")) for c in ("class", "n", "pos")]
+    # Most n-grams that two sets may share, seen from their first common one, against
+    # the least that a link needs.  A linked pair passes at its first common n-gram.
+    small = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+    enough = (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) * (100 + percent)
+              >= (F.col("x.n") + F.col("y.n")) * percent)
+    pair = [F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")]
 
     centre = heads.groupBy("token").agg(F.max(F.struct("share", "class", "n", "pos")).alias("m")) \
         .select("token", "m.*")
-    star = heads.alias("x").join(centre.alias("y"), "token").where("x.class != y.class").select(*ends("x", "y"))
-    low = F.col("a") < F.col("b")
-    star = star.select(*[F.when(low, F.col(p + c)).otherwise(F.col(q + c)).alias(p + c)
-                         for p, q in (("a", "b"), ("b", "a")) for c in ("", "n", "pos")])
-    tried = possible(star).checkpoint()
+    tried = (heads.alias("x").join(centre.alias("y"), (F.col("x.token") == F.col("y.token"))
+                                   & (F.col("x.class") != F.col("y.class")) & small & enough)
+             .select(*pair).distinct().checkpoint())
     links = _verify(tried, sets, percent).checkpoint()
 
     joined = components(links, "a", "b").select(F.col("node").alias("class"), "component")
     heads = heads.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    apart = (heads.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo != hi").select("token"))
+    # The component of an n-gram's centre is connected already: only the others look for partners.
+    apart = (heads.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                        F.max(F.struct("share", "class", "component")).alias("m"))
+             .where("lo != hi").select("token", F.col("m.component").alias("main")))
     heads = heads.join(apart, "token").checkpoint()
-    rest = possible(heads.alias("x").join(heads.alias("y"), "token")
-                    .where("x.class < y.class and x.component != y.component").select(*ends("x", "y")))
+    rest = (heads.where("component != main").alias("x")
+            .join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & small & enough
+                  & F.expr("x.component != y.component and (y.component = y.main or x.class < y.class)"))
+            .select(*pair).distinct())
     return links.unionByName(_verify(rest.join(tried, ["a", "b"], "left_anti"), sets, percent))
