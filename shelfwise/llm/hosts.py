@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+ROUNDS = 8  # rounds of one job, between two checkpoints
+TASK_ROWS = 1_000_000
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -72,18 +74,27 @@ def propagate(edges: DataFrame, seeds: DataFrame, follow: float = 0.85, near: fl
     on its way is less than ``near`` of all.  Returns ``kind``, ``host``, ``rank``.
     """
     out = edges.groupBy("kind", "source").agg(F.sum("n").alias("all"))
-    steps = edges.join(out, ["kind", "source"]).select(
-        "kind", F.col("source").alias("host"), "target", (F.col("n") / F.col("all")).alias("share")).checkpoint()
-    moving = seeds.select("kind", "host", (F.col("seed") * (1 - follow)).alias("rank")).checkpoint()
-    rank, left = moving, 1.0
+    shares = edges.join(out, ["kind", "source"]).select(
+        "kind", F.col("source").alias("host"), "target", (F.col("n") / F.col("all") * follow).alias("share"))
+    # A step from each host to itself keeps what arrived there, so a round is one join and one sum.
+    stay = (edges.select("kind", F.explode(F.array("source", "target")).alias("host"))
+            .unionByName(seeds.select("kind", "host")).distinct()
+            .select("kind", "host", F.col("host").alias("target"), F.lit(None).cast("double").alias("share")))
+    steps = shares.unionByName(stay).checkpoint()
+    # Each round writes as many pieces as its rows need, not one for every shuffle partition.
+    tasks = 1 + steps.count() // TASK_ROWS
+    steps = steps.coalesce(tasks)
+    start = F.col("seed") * (1 - follow)
+    state, left = seeds.select("kind", "host", start.alias("rank"), start.alias("moving")), 1.0
+    arrives = F.coalesce(F.col("moving") * F.col("share"), F.lit(0.0))
     while left > near:
-        for _ in range(4):
-            moving = (moving.join(steps, ["kind", "host"]).groupBy("kind", F.col("target").alias("host"))
-                      .agg(F.sum(F.col("rank") * F.col("share") * follow).alias("rank")))
-            rank, left = rank.unionByName(moving), left * follow
-        moving = moving.checkpoint()
-        rank = rank.groupBy("kind", "host").agg(F.sum("rank").alias("rank")).checkpoint()
-    return rank
+        for _ in range(ROUNDS):
+            state = (state.join(steps, ["kind", "host"]).coalesce(tasks).groupBy("kind", F.col("target").alias("host"))
+                     .agg(F.sum(F.when(F.col("share").isNull(), F.col("rank")).otherwise(arrives)).alias("rank"),
+                          F.sum(arrives).alias("moving")))
+            left *= follow
+        state = state.checkpoint()
+    return state.select("kind", "host", "rank")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, least: float = 1.0) -> DataFrame:
