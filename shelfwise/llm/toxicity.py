@@ -13,6 +13,7 @@ The models are fitted on a bounded sample of labelled documents
 
 from __future__ import annotations
 
+import pickle
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from .words import LETTERS, chunks, mix, words_of
 ORDER, SHARED, DISCOUNT = 5, 2, 0.75
 # Neutral words added to every text, so that a few rare words do not decide a short one.
 STEADY = 30
+SLICE = 20_000  # words rated at a time
 
 
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,14 +77,13 @@ class ToxicityModel:
             if k <= SHARED:  # distinct left neighbours, both classes together
                 left = np.zeros(len(text), np.uint64)
                 left[1:] = text[:-1]
-                pairs = np.unique(np.stack([h[inner], left[inner]]), axis=1)
-                gram, n = np.unique(pairs[0], return_counts=True)
+                pairs = np.unique(mix(h[inner]) + left[inner], return_index=True)[1]
+                gram, n = np.unique(h[inner][pairs], return_counts=True)
                 n = np.repeat(n[:, None], 2, axis=1).astype(float)
             else:
                 gram, at = np.unique(h[inner], return_inverse=True)
                 n = np.stack([np.bincount(at, weight[inner, c], len(gram)) for c in (0, 1)], axis=1)
-            place = np.flatnonzero(inner)
-            one = place[np.unique(np.searchsorted(gram, h[inner]), return_index=True)[1]]
+            one = np.flatnonzero(inner)[np.unique(h[inner], return_index=True)[1]]
             context = h[one] * 0 if k == 1 else _hashes(text, word, k - 1)[one - 1]
             _, group = np.unique(context, return_inverse=True)
             total = np.stack([np.bincount(group, n[:, c]) for c in (0, 1)], axis=1)
@@ -96,9 +97,10 @@ class ToxicityModel:
                 self.start = rest[0]
             self.orders.append(_Order(gram, p, np.ones((len(gram) + 1, 2))))
             at = _find(gram, h)
-            lower = np.where(inner[:, None], p[np.minimum(at, len(gram) - 1)], lower)
+            lower[inner] = p[at[inner]]
         self.known, order = np.unique(_word_hashes(words), return_index=True)
-        self.ratio = self.ratios(words)[order]
+        self.ratio = np.concatenate([np.zeros(0), *(
+            self.ratios(words[i:i + SLICE]) for i in range(0, len(words), SLICE))])[order]
         self.slope, self.offset = 1.0, 0.0
 
     def ratios(self, words: list[bytes]) -> np.ndarray:
@@ -192,12 +194,21 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
                             [pa.array([w.data[a:b].tobytes() for a, b in zip(w.start[one], w.end[one])], pa.binary()),
                              n * toxic, n * (not toxic)], ["word", "toxic", "other"])
 
+    def learn_words(batches):
+        table = pa.Table.from_batches(batches, pa.schema(
+            [("word", pa.binary()), ("toxic", pa.int64()), ("other", pa.int64())]))
+        counts = np.stack([table.column(c).to_numpy() for c in ("toxic", "other")], axis=1).astype(float)
+        if len(counts) and counts.sum(axis=0).all():
+            model = ToxicityModel(table.column("word").to_pylist(), counts)
+            yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # One task fits the model: the words of the bounded sample, not of all documents.
     table = (map_arrow(texts, count, "word binary, toxic long, other long").groupBy("word")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).orderBy("word").toArrow())
-    counts = np.stack([table.column(c).to_numpy() for c in ("toxic", "other")], axis=1).astype(float)
-    if not len(counts) or not counts.sum(axis=0).all():
+             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).orderBy("word").coalesce(1))
+    made = map_arrow(table, learn_words, "model binary").toArrow()
+    if not made.num_rows:
         return None
-    model = ToxicityModel(table.column("word").to_pylist(), counts)
+    model = pickle.loads(made.column(0)[0].as_py())
 
     def measure(batches):
         for batch in batches:
