@@ -13,7 +13,7 @@ from .parsing import (
 from .calendar import (
     business_week, business_year, date_to_time_id, format_date, iso_week_label,
     iso_year, iso_week, label_week_end, label_week_start, period_last_day,
-    time_id_to_date, trailing_weeks, utc_date, week_bounds,
+    time_id_to_date, trailing_weeks, utc_date, week_bounds, week_label_of,
 )
 
 # Day-month-year text to a date.
@@ -24,5 +24,6 @@ __all__ = [
     "parse_number", "positive_int", "strip_leading_zeros",
     "business_week", "business_year", "date_to_time_id", "format_date",
     "iso_week_label", "iso_year", "iso_week", "label_week_end",
-    "label_week_start", "period_last_day", "time_id_to_date", "trailing_weeks", "utc_date", "week_bounds", "parse_date",
+    "label_week_start", "period_last_day", "time_id_to_date", "trailing_weeks", "utc_date", "week_bounds",
+    "week_label_of", "parse_date",
 ]

@@ -165,12 +165,17 @@ def restate_viewer(old: DataFrame, new: DataFrame) -> DataFrame:
     return restate(old, new, VIEWER_SPEC)
 
 
-def collapse_batch(batches: DataFrame) -> DataFrame:
+def collapse_batch(batches: DataFrame, one_currency: bool = False) -> DataFrame:
     """One row per batch and fact key: measures summed (nulls as 0); the
-    currency and delivery time are the batch rows' common (greatest) values."""
+    currency and delivery time are the batch rows' common (greatest) values.
+    With ``one_currency`` two different currencies of one row are an error."""
     keys = ("batch_id", *FACT_KEYS)
+    currency = F.max("currency_id")
+    if one_currency:
+        currency = F.when(F.min("currency_id") != currency, F.raise_error(F.lit(
+            "one key holds two different values of currency_id in one batch"))).otherwise(currency)
     return (batches.groupBy(*keys).agg(
-        F.max("delivered_at").alias("delivered_at"), F.max("currency_id").alias("currency_id"),
+        F.max("delivered_at").alias("delivered_at"), currency.alias("currency_id"),
         *[measure_sum(m).alias(m) for m in FACT_SALES + FACT_STOCK])
         .select("batch_id", "delivered_at", *FACT_KEYS, "currency_id", *FACT_SALES, *FACT_STOCK))
 
@@ -191,7 +196,7 @@ def apply_in_order(history: DataFrame, batches: DataFrame) -> DataFrame:
     hist = collapse(history, spec).select(
         *FACT_KEYS, F.lit(None).cast("timestamp").alias("delivered_at"),
         F.lit(None).cast("long").alias("batch_id"), "currency_id", *spec.measures)
-    coll = collapse_batch(batches).select(*hist.columns)
+    coll = collapse_batch(batches, one_currency=True).select(*hist.columns)
     u = hist.unionByName(coll)
     in_batch = F.col("batch_id").isNotNull()
     order = F.struct(F.col("delivered_at"), F.col("batch_id"))

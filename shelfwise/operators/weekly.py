@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import normalize_barcode, positive_int
+from ..functions import normalize_barcode, positive_int, week_label_of
 from ..functions.parsing import UNDEFINED
 from ..tables import measure_sum, FACT_MEASURES, MEASURE, STOCK_MEASURES
 from .joins import bounded_broadcast
@@ -26,14 +26,19 @@ REASONS = ("undefined_barcode", "unknown_product", "unmapped_store", "date_not_i
 
 
 def weekly_lines(sales: DataFrame, chosen_stock: DataFrame) -> DataFrame:
-    """Current sales lines and chosen stock lines in one layout."""
+    """Current sales lines and chosen stock lines in one layout.
+
+    If the sales lines carry their extract's ``period``, all lines do: it
+    places lines whose week cannot be read.
+    """
     none = F.lit(None).cast(MEASURE)
+    period = "period" in sales.columns
     s = sales.select("country", "week_end", "chain", "store_name", "barcode",
                      F.col("units").alias("sales_units"), F.col("amount").alias("sales_amount"),
-                     *[none.alias(m) for m in STOCK_MEASURES])
+                     *[none.alias(m) for m in STOCK_MEASURES], *["period"] * period)
     k = chosen_stock.select("country", "week_end", "chain", "store_name", "barcode",
                             none.alias("sales_units"), none.alias("sales_amount"),
-                            *STOCK_MEASURES)
+                            *STOCK_MEASURES, *[week_label_of("week_end").alias("period")] * period)
     return s.unionByName(k)
 
 
@@ -108,10 +113,10 @@ def aggregate_fact(resolved: DataFrame) -> DataFrame:
     return to_fact_layout(summed)
 
 
-def aggregate_rejects(resolved: DataFrame) -> DataFrame:
+def aggregate_rejects(resolved: DataFrame, *more_keys: str) -> DataFrame:
     """Rejected lines per country, week, store name, raw barcode and reason."""
     return (resolved.where(F.col("reason").isNotNull())
-            .groupBy("country", "week_end", "store_name", "barcode", "reason")
+            .groupBy("country", "week_end", "store_name", "barcode", "reason", *more_keys)
             .agg(*[measure_sum(m).alias(m) for m in LINE_MEASURES]))
 
 

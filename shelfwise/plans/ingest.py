@@ -71,15 +71,15 @@ def run_ingest(spark: SparkSession, raw: DataFrame, kind: ExtractKind, out: str)
         files = files.join(done.select("country", "period", "file_name"),
                            ["country", "period", "file_name"], "left_anti")
     todo = raw.join(files, ["country", "period", "file_name"], "left_semi")
-    v = kind.validate(todo).cache()
-    try:
-        publish(ingest.good_lines(v, kind.columns), os.path.join(out, "clean"),
-                list(kind.partition_by))
-        publish(ingest.bad_lines(v), os.path.join(out, "quarantine"), ["country", "period"])
-        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-        files.select("country", "period", "file_name", stamp.alias("loaded_at")) \
-            .write.mode("append").parquet(log_path)
-    finally:
-        v.unpersist()
+    # What the files replaced by these leave behind.
+    older = done.join(files, ["country", "period"], "left_semi").select("country", "file_name") \
+        if done is not None else None
+    v = kind.validate(todo)
+    publish(ingest.good_lines(v, kind.columns), os.path.join(out, "clean"), list(kind.partition_by),
+            replaces=older)
+    publish(ingest.bad_lines(v), os.path.join(out, "quarantine"), ["country", "period"], replaces=older)
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    files.select("country", "period", "file_name", stamp.alias("loaded_at")) \
+        .write.mode("append").parquet(log_path)
     return {"clean": os.path.join(out, "clean"), "quarantine": os.path.join(out, "quarantine"),
             "loaded_files": log_path}

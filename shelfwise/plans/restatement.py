@@ -109,6 +109,18 @@ def _merge_weeks(spark: SparkSession, hist_path: str, staging: str, new: DataFra
     publish(spark.read.schema(schema).parquet(staging), hist_path, ["time_id"])
 
 
+def rebuild_weeks(history: DataFrame, batches: DataFrame, touched: DataFrame, hist_path: str,
+                  staging: str) -> None:
+    """Rewrite the weeks of ``touched`` in the stored history from ``history``
+    and all of ``batches``, in delivery order."""
+    weeks = _weeks_of(touched.where(F.col("time_id").isNotNull()))
+    if not weeks:
+        return
+    rebuilt = restate.apply_in_order(*(d.where(F.col("time_id").isin(weeks)) for d in (history, batches)))
+    rebuilt.write.mode("overwrite").partitionBy("time_id").parquet(staging)
+    publish(history.sparkSession.read.schema(rebuilt.schema).parquet(staging), hist_path, ["time_id"])
+
+
 def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: DataFrame,
                            state: str) -> DataFrame:
     """Apply pending batches one by one, in delivery order, to the history
@@ -121,7 +133,7 @@ def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: Dat
     equals applying it once.  A batch that arrives after a later-delivered
     batch was applied cannot simply be merged on top: the weeks it touches
     are recomputed from ``history`` and every applied batch in delivery
-    order.
+    order; ``batches`` must therefore hold the applied batches too.
     """
     hist_path = os.path.join(state, "history")
     log_path = os.path.join(state, "applied")
@@ -150,12 +162,7 @@ def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: Dat
             latest = (row.delivered_at, row.batch_id)
         else:
             known = batches.where(F.col("batch_id").isin(done_ids + [row.batch_id]))
-            weeks = _weeks_of(this)
-            rebuilt = restate.apply_in_order(history.where(F.col("time_id").isin(weeks)),
-                                             known.where(F.col("time_id").isin(weeks)))
-            rebuilt.select(*schema.fieldNames()).write.mode("overwrite") \
-                .partitionBy("time_id").parquet(staging)
-            publish(spark.read.schema(schema).parquet(staging), hist_path, ["time_id"])
+            rebuild_weeks(history, known, this, hist_path, staging)
         done_ids.append(row.batch_id)
         entry = spark.createDataFrame(
             [(row.batch_id, row.delivered_at, dt.datetime.now(dt.timezone.utc))],

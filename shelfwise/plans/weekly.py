@@ -20,7 +20,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions import week_label_of
 from ..operators import clean, stock, weekly
 from ..operators.quality import null_profile, unknown_barcodes
 from ..session import ensure_checkpoint_dir
@@ -108,11 +110,12 @@ def run_weekly_load(spark: SparkSession, root: str, out: str, countries=None,
 
     Writes, under ``out``: ``fact`` partitioned by country and week
     (``time_id``), ``rejects`` (the quarantine) partitioned by country and
-    week end, and the run's ``reconcile_totals``, ``null_profile`` and
-    ``unknown_barcodes`` reports.  Partitions are overwritten dynamically, so
-    re-running a week replaces only that week.  Returns the output paths.
+    extract week (``period``), and the run's ``reconcile_totals``, ``null_profile`` and
+    ``unknown_barcodes`` reports.  Re-running a week replaces that
+    week, even if nothing is left of it, and no other.  Returns the output paths.
     """
     inp = weekly_inputs(spark, root, countries, weeks)
+    inp.sales = current_sales(spark, root, countries, weeks, ["period"])
     chosen = stock.stock_as_of(inp.sales, inp.stock)
     lines = weekly.weekly_lines(inp.sales, chosen)
     resolved = weekly.resolve_lines(lines, inp.catalogue, inp.products, inp.calendar)
@@ -125,8 +128,14 @@ def run_weekly_load(spark: SparkSession, root: str, out: str, countries=None,
     staged = spark.read.parquet(stage)
     paths = {name: os.path.join(out, name) for name in
              ("fact", "rejects", "reconcile_totals", "null_profile", "unknown_barcodes")}
-    publish(weekly.aggregate_fact(staged), paths["fact"], ["country", "time_id"])
-    publish(weekly.aggregate_rejects(staged), paths["rejects"], ["country", "week_end"])
+    loaded = inp.calendar.select("time_id", week_label_of("day").alias("period")).distinct()
+    if weeks is not None:
+        loaded = loaded.where(F.col("period").isin(list(weeks)))
+    if countries is not None:
+        loaded = loaded.withColumn("country", F.explode(F.array(*map(F.lit, countries))))
+    publish(weekly.aggregate_fact(staged), paths["fact"], ["country", "time_id"], replaces=loaded.drop("period"))
+    publish(weekly.aggregate_rejects(staged, "period"), paths["rejects"], ["country", "period"],
+            replaces=loaded.drop("time_id"))
     publish(weekly.reconcile_totals(lines, inp.catalogue), paths["reconcile_totals"],
             ["country", "week_end"])
     raw_sales = scan_sales(spark, root, countries, weeks, current=False)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 LATIN1 = "ISO-8859-1"
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-            mode: str = "overwrite") -> None:
+            mode: str = "overwrite", replaces: DataFrame | None = None) -> None:
     """Write ``df`` as Parquet, replacing only the partitions it contains.
 
     With dynamic partition overwrite a re-run of one week rewrites that
@@ -22,19 +24,39 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
     output partition gets a few files instead of one per upstream task.
     Adaptive execution splits a partition larger than the advisory size (a
     hot week or country) across several tasks and merges small ones.
+
+    ``replaces`` lists, by some of the partition columns, what the write
+    stands for as a whole: stored partitions listed there for which ``df``
+    has no row are overwritten with none.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    if not partition_by:
+        df.write.mode(mode).parquet(path)
+        return
+    (df.hint("rebalance", *partition_by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    if replaces is not None:
+        _empty_others(df, path, partition_by, replaces)
+
+
+def _empty_others(df: DataFrame, path: str, partition_by: Sequence[str], replaces: DataFrame) -> None:
     try:
-        if partition_by:
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException:  # nothing was ever written
+        return
+    # Both lists have one row per partition.
+    listed = set(stored.join(replaces, replaces.columns, "left_semi").select(*partition_by).distinct().collect())
+    gone = listed - set(df.select(*partition_by).distinct().collect()) if listed else ()
+    fields = [f for f in df.schema.fields if f.name not in partition_by]
+    for row in gone:
+        place = "/".join([path, *(f"{k}={_path_text(row[k])}" for k in partition_by)])
+        df.sparkSession.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(place)
+
+
+def _path_text(value) -> str:
+    """A partition value as it stands in a folder's name."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
 
 
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

@@ -116,19 +116,19 @@ def _filled(c: Column) -> Column:
 
 
 def promote_header(grid: DataFrame, columns: dict[str, list[str]], probe_col: int = 7,
-                   header_row: int = 9, skip: int = 2) -> DataFrame:
+                   header_row: int = 10, skip: int = 2) -> DataFrame:
     """Strip each file's report preamble and name its columns.
 
     Column names come from the fixed ``header_row``; data starts ``skip``
-    rows after the first row whose ``probe_col`` cell is filled (positions
-    are 0-based).  ``columns`` maps each output name to the header names it
+    rows after the first row below the sheet's title row whose ``probe_col``
+    cell is filled (positions are 0-based).  ``columns`` maps each output name to the header names it
     may appear under (header variants such as ``Suc.ID`` / ``Suc. ID``); a
     name absent from a file's header gives nulls.  Per-file facts are one
     row per file, so the join back is a broadcast of a small table.
     """
     probe = F.try_element_at(F.col("cells"), F.lit(probe_col + 1))
     per_file = grid.groupBy("file").agg(
-        F.min(F.when(_filled(probe), F.col("row_no"))).alias("_first"),
+        F.min(F.when(_filled(probe) & (F.col("row_no") > 0), F.col("row_no"))).alias("_first"),
         F.max(F.when(F.col("row_no") == header_row, F.col("cells"))).alias("_header"))
     g = grid.join(per_file, "file")
     g = g.where(F.col("row_no") >= F.col("_first") + skip)

@@ -144,3 +144,11 @@ def test_viewer_attributes_take_the_greatest_tuple(spark):
     got = {(x.iso_week, x.barcode, x.brand, x.product_name, x.sellout_units, x.inventory_units)
            for x in r.collect()}
     assert got == {(1, "75", "B", "Jugo", d(3), d(6)), (2, "75", "B", "JUGO", d(4), d(0))}
+
+
+def test_currency_conflict_within_a_batch_is_an_error(spark, sf0001):
+    history, batches = (read_table(spark, sf0001, t) for t in ("fact_history", "fact_redelivery"))
+    one = batches.where("currency_id is not null and time_id is not null").limit(1)
+    twice = one.unionByName(one.withColumn("currency_id", F.col("currency_id") + 1))
+    with pytest.raises(Exception, match="two different values"):
+        restate.apply_in_order(history, twice).collect()

@@ -49,8 +49,8 @@ def _workbook(path, rows):
 
 
 def test_preamble_is_stripped_from_the_fixed_header_row(spark, tmp_dir):
-    # Made-up report: column 7 first filled at row 8, header at row 9.
-    rows = [["Reporte"]] + [[]] * 7 + [[None] * 7 + ["x"]]
+    # Made-up report: column 7 first filled in the tenth row, header in the eleventh.
+    rows = [["Reporte"]] + [[]] * 8 + [[None] * 7 + ["x"]]
     rows.append(["n", "a", "Local", "Suc.ID", "d", "e", "f", "g"])
     rows += [["1", None, "Tienda 1", "17", None, None, None, "ok"],
              ["2", None, "Tienda 2", "No Definido", None, None, None, "ok"]]
@@ -59,7 +59,7 @@ def test_preamble_is_stripped_from_the_fixed_header_row(spark, tmp_dir):
     out = promote_header(grid, {"store_name": ["Local"], "store_id_raw": ["Suc. ID", "Suc.ID"],
                                 "missing": ["Nada"]})
     got = sorted((r.row_no, r.store_name, r.store_id_raw, r.missing) for r in out.collect())
-    assert got == [(10, "Tienda 1", "17", None), (11, "Tienda 2", "No Definido", None)]
+    assert got == [(11, "Tienda 1", "17", None), (12, "Tienda 2", "No Definido", None)]
 
 
 def test_latin1_export_keeps_spaces_and_refuses_unencodable_text(spark, tmp_dir):
