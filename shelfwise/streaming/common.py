@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..session import ensure_checkpoint_dir
+from ..sources.extracts import current_files
 from ..sources.sinks import publish
 from ..tables import DECLARED, table_path
 
@@ -45,47 +46,48 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         return None
 
 
-def newest_files(batch: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Files of a micro-batch that become their country-period's current
-    file: the batch's newest file per country and period, unless an already
-    known file is newer (greatest landing time, then file name)."""
-    files = batch.groupBy("country", "period", "file_name").agg(F.max("landed_at").alias("landed_at"))
-    newest = files.groupBy("country", "period").agg(
-        F.max(F.struct("landed_at", "file_name")).alias("n"))
-    if known is not None:
-        k = known.select("country", "period", F.struct("landed_at", "file_name").alias("k"))
-        newest = newest.join(k, ["country", "period"], "left") \
-            .where(F.col("k").isNull() | (F.col("n") > F.col("k")))
-    return newest.select("country", "period", F.col("n.file_name").alias("file_name"),
-                         F.col("n.landed_at").alias("landed_at"))
+FILE_KEYS = ["country", "period", "file_name"]
 
 
-FILE_STATE_SCHEMA = "country string, period string, file_name string, landed_at timestamp"
+def replace_current(batch: DataFrame, epoch: int, state: str, contribution) -> list:
+    """Keep what the lines of a micro-batch contribute.
 
-
-def replace_current(batch: DataFrame, state: str, contribution) -> list:
-    """Keep, per country and period, the current file's contribution.
-
-    ``contribution(lines)`` turns one file's lines into the rows to keep
-    (with ``country`` and ``period`` columns); they are written to
-    ``state/periods`` partitioned by country and period, replacing the older
-    file's rows, and ``state/files`` records each period's current file.
-    Returns the winning (country, period, file_name) rows: one per period
-    touched by the batch.
+    ``contribution(lines)`` turns lines into the rows to keep (with the
+    columns ``country``, ``period`` and ``file_name``).  Each micro-batch
+    writes one partition of ``state/rows`` and of ``state/files``, the log of
+    files seen: a file may arrive in several parts, a replayed micro-batch
+    counts once, and ``current_rows`` leaves out files that a newer one
+    replaces.  Returns the (country, period, file_name) rows of the current
+    files in the batch, again on a replay: what depends on them may not have
+    been written before the stop.
     """
-    spark = batch.sparkSession
-    files_path = os.path.join(state, "files")
-    known = read_or_none(spark, files_path, FILE_STATE_SCHEMA)
-    winners = newest_files(batch, known).collect()
-    if not winners:
+    part = F.lit(epoch).cast("long").alias("part")
+    seen = batch.groupBy(*FILE_KEYS).agg(F.max("landed_at").alias("landed_at"))
+    publish(seen.select("*", part), os.path.join(state, "files"), ["part"])
+    # In order of periods, so that a reader of few periods skips most row groups.
+    contribution(batch).select("*", part).repartitionByRange("period", "country") \
+        .sortWithinPartitions("period", "country").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(os.path.join(state, "rows"))
+    files = read_or_none(batch.sparkSession, os.path.join(state, "files"), FILE_STATE_SCHEMA)
+    if files is None:
         return []
-    chosen = spark.createDataFrame([(w.country, w.period, w.file_name) for w in winners],
-                                   "country string, period string, file_name string")
-    lines = batch.join(F.broadcast(chosen), ["country", "period", "file_name"], "left_semi")
-    publish(contribution(lines), os.path.join(state, "periods"), ["country", "period"])
-    publish(spark.createDataFrame([(w.country, w.period, w.file_name, w.landed_at) for w in winners],
-                                  FILE_STATE_SCHEMA), files_path, ["country", "period"])
-    return winners
+    return (files.where(F.col("part") == epoch).select(*FILE_KEYS)
+            .join(current_files(files), FILE_KEYS, "left_semi").collect())
+
+
+FILE_STATE_SCHEMA = "country string, period string, file_name string, landed_at timestamp, part long"
+
+
+def current_rows(spark: SparkSession, state: str, schema, periods: list[str] | None = None) -> DataFrame:
+    """What ``replace_current`` keeps of the current files, for all periods or some."""
+    none = spark.createDataFrame([], schema)
+    kept = read_or_none(spark, os.path.join(state, "rows"), none.schema)
+    files = read_or_none(spark, os.path.join(state, "files"), FILE_STATE_SCHEMA)
+    if kept is None or files is None:
+        return none
+    if periods is not None:
+        kept, files = (d.where(F.col("period").isin(periods)) for d in (kept, files))
+    return kept.join(current_files(files), FILE_KEYS, "left_semi").select(*none.columns)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -15,38 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import (
-    label_week_end, normalize_barcode, parse_dmy_date, parse_number, period_last_day, utc_date,
+    label_week_end, normalize_barcode, parse_dmy_date, parse_number, period_last_day, utc_date, week_label_of,
 )
 from ..operators import clean, restate, stock, weekly
 from ..operators.quality import LATE_AFTER_DAYS
-from ..plans.restatement import run_apply_redeliveries
+from ..plans import weekly as weekly_plan
+from ..plans.restatement import rebuild_weeks
 from ..sources.sinks import publish
 from ..tables import MEASURE, read_table
-from .common import new_state_dir, read_or_none, replace_current, run_available, stream_table
+from .common import current_rows, new_state_dir, read_or_none, replace_current, run_available, stream_table
 
 
 # --- weekly sales per store and barcode ------------------------------------
 
 def _sales_contribution(lines: DataFrame) -> DataFrame:
-    return (lines.select("country", "period", label_week_end("week_label").alias("week_end"),
+    return (lines.select("country", "period", "file_name", label_week_end("week_label").alias("week_end"),
                          "store_name", normalize_barcode("barcode").alias("barcode"),
                          parse_number("units").alias("units"), parse_number("amount").alias("amount"))
-            .groupBy("country", "period", "week_end", "store_name", "barcode")
+            .groupBy("country", "period", "file_name", "week_end", "store_name", "barcode")
             .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")))
 
 
 def run_stream_weekly_sales(spark: SparkSession, source: DataFrame, state: str) -> DataFrame:
     """Maintain weekly sales per store and barcode as sales files land."""
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        replace_current(batch, state, _sales_contribution)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        replace_current(batch, epoch, state, _sales_contribution)
     run_available(source.writeStream.foreachBatch(handle), os.path.join(state, "checkpoint"))
     return weekly_sales_view(spark, state)
 
 
 def weekly_sales_view(spark: SparkSession, state: str) -> DataFrame:
-    periods = spark.read.schema(
-        "week_end date, store_name string, barcode string, units decimal(30,4), "
-        "amount decimal(30,4), country string, period string").parquet(os.path.join(state, "periods"))
+    periods = current_rows(
+        spark, state, "week_end date, store_name string, barcode string, units decimal(30,4), "
+        "amount decimal(30,4), country string, period string, file_name string")
     zero = F.lit(0)
     return periods.groupBy("country", "week_end", "store_name", "barcode").agg(
         F.coalesce(F.sum("units"), zero).cast(MEASURE).alias("units"),
@@ -61,29 +62,28 @@ def stream_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
 # --- latest stock snapshot per store and barcode -----------------------------
 
 def _stock_contribution(lines: DataFrame) -> DataFrame:
-    return (lines.select("country", "period", "chain", "store_name",
+    return (lines.select("country", "period", "file_name", "chain", "store_name",
                          normalize_barcode("barcode").alias("barcode"),
                          parse_dmy_date("stock_date").alias("stock_date"),
                          parse_number("store_units").alias("store_units"),
                          parse_number("total_units").alias("total_units"))
             .where(F.col("stock_date").isNotNull() & F.col("barcode").isNotNull())
-            .groupBy("country", "period", "chain", "store_name", "barcode", "stock_date")
+            .groupBy("country", "period", "file_name", "chain", "store_name", "barcode", "stock_date")
             .agg(F.sum("store_units").alias("store_units"), F.sum("total_units").alias("total_units")))
 
 
 def run_stream_latest_stock(spark: SparkSession, source: DataFrame, state: str) -> DataFrame:
     """Maintain each store's most recent snapshot of every barcode."""
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        replace_current(batch, state, _stock_contribution)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        replace_current(batch, epoch, state, _stock_contribution)
     run_available(source.writeStream.foreachBatch(handle), os.path.join(state, "checkpoint"))
     return latest_stock_view(spark, state)
 
 
 def latest_stock_view(spark: SparkSession, state: str) -> DataFrame:
-    p = spark.read.schema(
-        "chain string, store_name string, barcode string, stock_date date, "
-        "store_units decimal(30,4), total_units decimal(30,4), country string, period string"
-    ).parquet(os.path.join(state, "periods"))
+    p = current_rows(
+        spark, state, "chain string, store_name string, barcode string, stock_date date, "
+        "store_units decimal(30,4), total_units decimal(30,4), country string, period string, file_name string")
     keys = ["country", "chain", "store_name", "barcode"]
     per_day = p.groupBy(*keys, "stock_date").agg(
         F.coalesce(F.sum("store_units"), F.lit(0)).cast(MEASURE).alias("store_units"),
@@ -145,16 +145,11 @@ def _keep_lines(lines: DataFrame) -> DataFrame:
 
 
 def _affected_weeks(winners: list, kind: str) -> list[str]:
-    """Sales weeks (their Sunday, ISO text) touched by the winning files."""
-    out = set()
-    for w in winners:
-        if kind == "sales":
-            year, week = (int(x) for x in w.period.split("-W"))
-            out.add(dt.date.fromisocalendar(year, week, 7))
-        else:
-            d = dt.date.fromisoformat(w.period)
-            out.add(d + dt.timedelta(days=6 - d.weekday()))
-    return sorted(x.isoformat() for x in out)
+    """Sales weeks (``2024-W03``) touched by the winning files."""
+    if kind == "sales":
+        return sorted({w.period for w in winners})
+    days = (dt.date.fromisoformat(w.period).isocalendar() for w in winners)
+    return sorted({f"{d.year}-W{d.week:02d}" for d in days})
 
 
 def run_stream_weekly_fact(spark: SparkSession, sales_src: DataFrame, stock_src: DataFrame,
@@ -166,7 +161,8 @@ def run_stream_weekly_fact(spark: SparkSession, sales_src: DataFrame, stock_src:
     After a micro-batch, only the weeks its files touch are recomputed from
     the stored current lines and their fact and quarantine partitions
     (country, week) are overwritten.  A late stock file therefore re-decides
-    the snapshot of its week.
+    the snapshot of its week.  A micro-batch that was stopped halfway is
+    repeated as a whole.
     """
     sales_state, stock_state = os.path.join(state, "sales"), os.path.join(state, "stock")
     fact_path, rejects_path = os.path.join(state, "fact"), os.path.join(state, "rejects")
@@ -174,32 +170,26 @@ def run_stream_weekly_fact(spark: SparkSession, sales_src: DataFrame, stock_src:
     def recompute(weeks: list[str]) -> None:
         if not weeks:
             return
-        sales_lines = read_or_none(spark, os.path.join(sales_state, "periods"),
-                                   sales_src.schema)
-        stock_lines = read_or_none(spark, os.path.join(stock_state, "periods"),
-                                   stock_src.schema)
-        if sales_lines is None:
-            return
-        s = clean.clean_sales(sales_lines)
-        s = s.where(F.col("week_end").isin([F.lit(w).cast("date") for w in weeks]))
-        if stock_lines is None:
-            stock_lines = spark.createDataFrame([], stock_src.schema)
-        k = clean.clean_stock(stock_lines)
+        s = clean.clean_sales(current_rows(spark, sales_state, sales_src.schema, weeks), ["period"])
+        k = clean.clean_stock(current_rows(spark, stock_state, stock_src.schema, weekly_plan.stock_dates_of_weeks(weeks)))
         chosen = stock.stock_as_of(s, k)
         resolved = weekly.resolve_lines(weekly.weekly_lines(s, chosen), catalogue, products,
                                         calendar).cache()
         try:
-            fact = weekly.aggregate_fact(resolved)
-            publish(fact, fact_path, ["country", "time_id"])
-            publish(weekly.aggregate_rejects(resolved), rejects_path, ["country", "week_end"])
+            touched = calendar.select("time_id", week_label_of("day").alias("period")).where(
+                F.col("period").isin(weeks)).distinct()
+            publish(weekly.aggregate_fact(resolved), fact_path, ["country", "time_id"],
+                    replaces=touched.select("time_id"))
+            publish(weekly.aggregate_rejects(resolved, "period"), rejects_path, ["country", "period"],
+                    replaces=touched.select("period").distinct())
         finally:
             resolved.unpersist()
 
-    def on_sales(batch: DataFrame, _epoch: int) -> None:
-        recompute(_affected_weeks(replace_current(batch, sales_state, _keep_lines), "sales"))
+    def on_sales(batch: DataFrame, epoch: int) -> None:
+        recompute(_affected_weeks(replace_current(batch, epoch, sales_state, _keep_lines), "sales"))
 
-    def on_stock(batch: DataFrame, _epoch: int) -> None:
-        recompute(_affected_weeks(replace_current(batch, stock_state, _keep_lines), "stock"))
+    def on_stock(batch: DataFrame, epoch: int) -> None:
+        recompute(_affected_weeks(replace_current(batch, epoch, stock_state, _keep_lines), "stock"))
 
     run_available(sales_src.writeStream.foreachBatch(on_sales), os.path.join(sales_state, "checkpoint"))
     run_available(stock_src.writeStream.foreachBatch(on_stock), os.path.join(stock_state, "checkpoint"))
@@ -226,17 +216,24 @@ def run_stream_redelivery_merge(spark: SparkSession, history: DataFrame, batches
                                 state: str) -> DataFrame:
     """Merge re-delivered batches into the history as they arrive.
 
-    Each micro-batch may hold several delivery batches; they are applied in
-    delivery order with the restartable, week-partitioned merge, whose log
-    of applied batches makes a replayed micro-batch a no-op.
+    Every row that arrived is kept under ``state/received``, in a partition
+    per week and micro-batch.  The weeks that a micro-batch touches are
+    rebuilt from the history and all their received rows in delivery order,
+    so batches may arrive late or in parts, and a replay changes nothing.
     """
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        run_apply_redeliveries(spark, history, batch, os.path.join(state, "merge"))
+    received, merged = os.path.join(state, "received"), os.path.join(state, "merge", "history")
+    schema = restate.collapse(history, restate.WAREHOUSE_SPEC).schema
+    if read_or_none(spark, merged) is None:
+        publish(restate.collapse(history, restate.WAREHOUSE_SPEC), merged, ["time_id"])
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        publish(batch.withColumn("part", F.lit(epoch).cast("long")), received, ["time_id", "part"])
+        known = read_or_none(spark, received, batches.schema)
+        if known is not None:
+            rebuild_weeks(history, known, batch, merged, os.path.join(state, "staging", str(epoch)))
     run_available(batches.writeStream.foreachBatch(handle), os.path.join(state, "checkpoint"))
-    spec = restate.WAREHOUSE_SPEC
-    schema = restate.collapse(history, spec).schema
     # The history is stored partitioned by week, which moves time_id last.
-    return spark.read.schema(schema).parquet(os.path.join(state, "merge", "history")) \
+    return spark.read.schema(schema).parquet(merged) \
         .select(*schema.fieldNames())
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import restatement, weekly
@@ -41,3 +42,46 @@ def test_a_later_file_retracts_the_earlier_one_and_restarts_do_not_double_count(
     expected = jobs.stream_weekly_sales(spark, sf0001)
     assert_same(again.collect(), expected.collect())
     assert stream_table(spark, sf0001, "sellout_extract").isStreaming
+
+
+def test_batches_that_arrive_late_and_in_parts_end_in_the_same_history(spark, sf0001, tmp_dir):
+    history, all_rows = (read_table(spark, sf0001, t) for t in ("fact_history", "fact_redelivery"))
+    landing, state = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "state")
+    last = all_rows.orderBy(F.col("delivered_at").desc()).first().batch_id
+    odd_store = F.coalesce(F.col("store_id") % 2 == 1, F.lit(False))
+    # The last batch first, then the others in two parts.
+    for part in (F.col("batch_id") == last, (F.col("batch_id") != last) & odd_store,
+                 (F.col("batch_id") != last) & ~odd_store):
+        all_rows.where(part).write.mode("append").parquet(landing)
+        got = jobs.run_stream_redelivery_merge(
+            spark, history, spark.readStream.schema(all_rows.schema).parquet(landing), state)
+    assert_same(got.collect(), restatement.apply_redeliveries(spark, sf0001).select(*got.columns).collect())
+
+
+def test_weekly_fact_after_a_stop_and_with_files_in_parts(spark, sf0001, tmp_dir, monkeypatch):
+    state = os.path.join(tmp_dir, "state")
+    masters = [read_table(spark, sf0001, t) for t in ("store_catalogue", "product_master", "calendar_days")]
+    tables = [read_table(spark, sf0001, t) for t in ("sellout_extract", "stock_extract")]
+    places = [os.path.join(tmp_dir, t) for t in ("sales", "stock")]
+
+    def run():
+        return jobs.run_stream_weekly_fact(
+            spark, *[spark.readStream.schema(t.schema).parquet(p) for t, p in zip(tables, places)], *masters, state)
+
+    def stop(*_args, **_more):
+        raise RuntimeError("stopped")
+    half = F.pmod(F.hash("store_name"), F.lit(2)) == 0
+    for t, p in zip(tables, places):
+        t.where(half).write.parquet(p)
+    with monkeypatch.context() as m:
+        m.setattr(jobs.weekly, "aggregate_fact", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    for t, p in zip(tables, places):
+        t.where(~half).write.mode("append").parquet(p)
+    got = run()
+    assert_same(got.collect(), weekly.weekly_fact(spark, sf0001).select(*got.columns).collect())
+    rejects = spark.read.parquet(os.path.join(state, "rejects"))
+    expected = weekly.weekly_fact_rejects(spark, sf0001)
+    assert_same(rejects.select(*expected.columns).collect(), expected.collect())
