@@ -1,8 +1,11 @@
 """Removal of passages that documents share, by windows of three lines.
 
-A line ends at a line feed; a long one also ends where a sentence does, and
-after ``MOST_WORDS`` words, so that a paragraph without line feeds is several
-lines.  Every three consecutive lines are a window.  A window that an earlier
+A line ends at a line feed.  A long one is cut further, so that a paragraph
+without line feeds is several lines: after each word that ranks lowest among
+the ``LEAST_WORDS - 1`` words on either side, where ends of sentences rank below
+all other words, and a hash orders the rest.  So the words around a cut decide
+on it, and a passage is cut alike wherever in a line it stands, but for a few
+words at its ends.  Every three consecutive lines are a window.  A window that an earlier
 document has (one with a smaller id), or that occurred earlier in the same
 text, is removed; the lines that removed windows cover are merged into spans
 and cut out.  The first occurrence stays.
@@ -18,29 +21,43 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import ensure_checkpoint_dir
 from .tasks import key_filter, map_arrow, may_hold
-from .words import SPACES, Words, chunks, shingles, span_hashes, words_of
+from .words import SPACES, Words, chunks, mix, shingles, span_hashes, words_of
 
-LINES, LEAST_WORDS, MOST_WORDS = 3, 5, 12
+LINES, LEAST_WORDS = 3, 4
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
 def _lines(words: Words) -> np.ndarray:
     """Index of the first word of every line."""
-    if not len(words.doc):
+    n = len(words.doc)
+    if not n:
         return np.zeros(0, np.int64)
     feeds = np.concatenate([[0], np.cumsum(words.data == 10)])
-    hard = np.ones(len(words.doc), bool)
-    hard[:-1] = (words.doc[1:] != words.doc[:-1]) | (feeds[words.start[1:]] > feeds[words.end[:-1]])
-    ends = np.flatnonzero(hard | _STOPS[words.data[words.end - 1]])
-    starts, at = [0], 0
-    for end, whole in zip((ends + 1).tolist(), hard[ends].tolist()):
-        while end - at > MOST_WORDS:
-            at += MOST_WORDS
-            starts.append(at)
-        if whole or end - at >= LEAST_WORDS:
-            at = end
-            starts.append(at)
-    return np.array(starts[:-1])
+    hard = np.ones(n + 1, bool)
+    hard[1:-1] = (words.doc[1:] != words.doc[:-1]) | (feeds[words.start[1:]] > feeds[words.end[:-1]])
+    edges = np.flatnonzero(hard)
+    # The rank of a word as the last one of its line comes from it and the word before.
+    hashes = words.hashes()
+    before = np.roll(hashes, 1)
+    before[edges[:-1]] = 0
+    rank = mix(mix(before) + hashes) >> np.uint64(1)
+    rank[~_STOPS[words.data[words.end - 1]]] |= np.uint64(1 << 63)
+    low = np.ones(n, bool)
+    for j in range(1, LEAST_WORDS):
+        low[j:] &= rank[j:] <= rank[:-j]
+        low[:-j] &= rank[:-j] <= rank[j:]
+    cuts = np.flatnonzero(low) + 1
+    line = np.searchsorted(edges, cuts, side="right")
+    cuts, line = cuts[line < len(edges)], line[line < len(edges)]
+    cuts = cuts[(cuts - edges[line - 1] >= LEAST_WORDS) & (edges[line] - cuts >= LEAST_WORDS)]
+    if (np.diff(cuts) < LEAST_WORDS).any():  # equal ranks, where a text repeats a few words
+        kept, last = [], -LEAST_WORDS
+        for cut in cuts.tolist():
+            if cut - last >= LEAST_WORDS:
+                kept.append(cut)
+                last = cut
+        cuts = np.array(kept)
+    return np.union1d(edges[:-1], cuts)
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

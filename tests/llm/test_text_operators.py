@@ -94,6 +94,19 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert got[2][1] == 60 and "p30" not in got[2][0] and got[2][0].startswith("second") and "end of two" in got[2][0]
 
 
+def test_repeated_passage_is_found_in_the_middle_of_a_line(spark):
+    for passage in (" ".join(f"p{i}" for i in range(60)),
+                    " ".join(f"p{i}" + "." * (i % 13 == 12) for i in range(60))):
+        rows = [(1, f"{passage} and the rest of the first")]
+        rows += [(i, " ".join(f"own{i}x{j}" for j in range(i)) + f" {passage} then end{i}") for i in range(2, 15)]
+        got = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(
+            spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got[1].n_removed == 0
+        for i in range(2, 15):
+            assert got[i].n_removed >= 30 and "p30 " not in got[i].text
+            assert got[i].text.startswith(f"own{i}x0 ") and got[i].text.endswith(f"then end{i}")
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where(F.lit(False))
     assert near_copies.near_copy_groups(none).count() == 0
