@@ -27,17 +27,16 @@ LINES, LEAST_WORDS = 3, 4
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
-def _lines(words: Words) -> np.ndarray:
+def _lines(words: Words, hashes: np.ndarray) -> np.ndarray:
     """Index of the first word of every line."""
     n = len(words.doc)
     if not n:
         return np.zeros(0, np.int64)
-    feeds = np.concatenate([[0], np.cumsum(words.data == 10)])
     hard = np.ones(n + 1, bool)
-    hard[1:-1] = (words.doc[1:] != words.doc[:-1]) | (feeds[words.start[1:]] > feeds[words.end[:-1]])
+    hard[1:-1] = words.doc[1:] != words.doc[:-1]
+    hard[np.searchsorted(words.start, np.flatnonzero(words.data == 10))] = True
     edges = np.flatnonzero(hard)
     # The rank of a word as the last one of its line comes from it and the word before.
-    hashes = words.hashes()
     before = np.roll(hashes, 1)
     before[edges[:-1]] = 0
     rank = mix(mix(before) + hashes) >> np.uint64(1)
@@ -61,15 +60,15 @@ def _lines(words: Words) -> np.ndarray:
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word of each line, and hash and first line of each window that has
-    ``LINES * LEAST_WORDS`` words at least."""
-    lines = _lines(words)
+    """First word of each line, and hash and first line of each window."""
+    hashes = words.hashes()
+    lines = _lines(words, hashes)
     if not len(lines):
         return lines, np.zeros(0, np.uint64), lines
     doc, ends = words.doc[lines], np.append(lines[1:], len(words.doc))
-    grams, at = shingles(span_hashes(words.hashes(), lines, ends), doc, LINES)
+    grams, at = shingles(span_hashes(hashes, lines, ends), doc, LINES)
     last = np.minimum(at + LINES - 1, len(lines) - 1)
-    whole = (at + LINES <= len(lines)) & (doc[last] == doc[at]) & (ends[last] - lines[at] >= LINES * LEAST_WORDS)
+    whole = (at + LINES <= len(lines)) & (doc[last] == doc[at])  # a text of fewer lines has no window
     return lines, grams[whole], at[whole]
 
 

@@ -107,6 +107,14 @@ def test_repeated_passage_is_found_in_the_middle_of_a_line(spark):
             assert got[i].text.startswith(f"own{i}x0 ") and got[i].text.endswith(f"then end{i}")
 
 
+def test_repeated_passage_of_short_lines_is_removed(spark):
+    menu = "\n".join(f"dish{i} with rice" for i in range(20))
+    rows = [(1, f"our own menu\n{menu}"), (2, f"another house\n{menu}\nopen daily")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("another house\nopen daily", 60)}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where(F.lit(False))
     assert near_copies.near_copy_groups(none).count() == 0
