@@ -38,10 +38,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_copies.near_copy_groups(docs, words=5, percent=80)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: that with the smallest id, and
+    among equal ids or without any, that with the smallest hash.  Of rows that
+    are equal in all columns one stays.  Texts without words have no copies."""
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    groups = near_copies.near_copy_groups(keyed.withColumn("_row", row), "_row", words=5, percent=80)
+    gone = groups.where("doc_id != component_id").select("doc_id._key").distinct()
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return (keyed.join(gone, "_key", "left_anti")
+            .withColumn("_n", F.when(wordless, F.monotonically_increasing_id()).otherwise(F.lit(-1)))
+            .dropDuplicates(["_key", "_n"]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
