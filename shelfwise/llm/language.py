@@ -4,7 +4,7 @@ A sparse multinomial logistic regression on TF-IDF weights of hashed character
 bigrams and trigrams, trained by follow-the-regularised-leader with L1 and L2
 penalties and followed by temperature calibration.  Document frequencies cover
 every text that may be learned from; the regression is fitted on a sample of
-at most ``sample_docs`` of them.
+about ``sample_docs`` of them, in which rare languages have a share of their own.
 """
 
 from __future__ import annotations
@@ -107,7 +107,8 @@ def _softmax(v: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, sample_docs: int = 6000) -> LanguageModel:
     """A model from the ``text`` and non-null ``lang`` of ``docs``; ``doc_id``
     only decides which rows are in the sample and which fifth of it sets the
-    temperature."""
+    temperature.  Half of ``sample_docs``, dealt evenly, is the least that the
+    languages have in the sample, or all texts of a language with fewer."""
     docs = docs.where(F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("doc_id").alias("order"))
 
     def frequency(batches):
@@ -123,7 +124,8 @@ def fit(docs: DataFrame, sample_docs: int = 6000) -> LanguageModel:
     total = sum_vectors(docs.select("text"), frequency)
     counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
     model = LanguageModel(sorted(counts), np.log((1 + total[-1]) / (1 + total[:-1])) + 1)
-    share = min(1.0, sample_docs / max(sum(counts.values()), 1))
+    least = sample_docs / (2 * max(len(counts), 1))
+    share = {x: min(1.0, max(sample_docs / sum(counts.values()), least / n)) for x, n in counts.items()}
     index = {x: i for i, x in enumerate(model.languages)}
 
     def features(batches):
@@ -134,15 +136,20 @@ def fit(docs: DataFrame, sample_docs: int = 6000) -> LanguageModel:
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
                 (pa.list_(pa.int32()), pa.list_(pa.float32()), pa.int32(), pa.int64()))], ["at", "x", "y", "order"])
 
-    chosen = docs.where(F.pmod("order", F.lit(1 << 30)) < share * (1 << 30)).limit(2 * sample_docs)
+    shares = docs.sparkSession.createDataFrame(list(share.items()), "lang string, share double")
+    chosen = (docs.join(F.broadcast(shares), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+              .select("text", "lang", "order").limit(3 * sample_docs))
     found = map_arrow(chosen, features, "at array<int>, x array<float>, y int, order long").toArrow()
     found = found.sort_by([("order", "ascending"), ("y", "ascending")])
     rows = [(at.values.to_numpy(), x.values.to_numpy().astype(float), y.as_py())
             for at, x, y in zip(found.column("at"), found.column("x"), found.column("y"))]
     if rows:
-        apart = rows[::5] if len(rows) >= 10 else rows
-        model.train([r for i, r in enumerate(rows) if i % 5] if len(rows) >= 10 else rows)
-        model.calibrate(apart)
+        seen, train, apart = [0] * len(index), [], []
+        for r in rows:  # every fifth text of a language, so that the first ones are trained on
+            seen[r[2]] += 1
+            (train if seen[r[2]] % 5 else apart).append(r)
+        model.train(train)
+        model.calibrate(apart or rows)
     return model
 
 

@@ -33,6 +33,17 @@ def test_languages_of_unseen_texts(docs):
     assert [got[i].lang_pred for i in (300, 301, 302)] == ["und"] * 3
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rng = random.Random(8)
+    stems = {"en": ["the", "house", "river", "thing", "with"], "de": ["der", "haus", "schön", "über", "nicht"]}
+    rows = [(i, " ".join(rng.choices(stems["de" if i % 200 == 0 else "en"], k=20)), "de" if i % 200 == 0 else "en")
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs.where("doc_id % 1000 != 0"), sample_docs=100)
+    got = language.predict_language(docs.where("doc_id % 500 = 0 or doc_id % 500 = 1"), model).collect()
+    assert all(r.lang_pred == r.lang for r in got) and {r.lang for r in got} == {"de", "en"}
+
+
 def test_toxicity_of_unseen_texts(docs):
     model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.expr("doc_id % 4 != 0"))
     got = toxicity.toxicity_scores(docs, model).where("doc_id < 300 and doc_id % 4 = 0").collect()
