@@ -1,13 +1,14 @@
 """Log-probabilities of texts under a hashed maximum-entropy word model.
 
 The probability of a word is factored: first its class given the words before
-it, then the word within its class.  Frequent words are classes of their own,
-all others share classes by their last letters, so that unknown words have a
-class as well.  The class is a softmax over hashed features (the word before,
-the classes of the two words before, and a skip feature: the word before the
-last).  Its weights follow gradients that tasks compute over a sample of
-``sample_docs`` texts and Spark adds up.  Words within a class follow their
-counts in all training texts.
+it, then the word within its class.  The most frequent words are classes of
+their own, all others share classes by their last letters, so that unknown
+words have a class as well.  Both factors are a softmax over hashed features
+(the word before, the classes of the two words before, and a skip feature: the
+word before the last).  In the second one, frequent words of a class have
+outputs of their own and rare ones share hashed outputs, within which they
+follow their counts.  The weights follow gradients over all training texts,
+which tasks compute and Spark adds up: every step takes the next share.
 
 Counts of the ``FREQUENT`` most frequent words travel to the tasks; those of
 all others are joined, so the vocabulary has no bound.
@@ -16,6 +17,7 @@ all others are joined, so the vocabulary has no bound.
 from __future__ import annotations
 
 import math
+import uuid
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +30,18 @@ from .tasks import map_arrow, sum_vectors
 from .words import SPACES, chunks, mix, words_of
 
 CLASSES, OWN, SLOTS = 64, 24, 1 << 13
+OUTPUTS, NAMED = 32, 16  # of a class; the first ones are those of its most frequent words
+EVENTS = 30.0  # a weight moves slowly until its context was seen about so often
 FREQUENT = 1 << 20
 PART = 1 << 18
-TRAIN_TASKS = 6  # the training sample has a fixed size
+SHARE_TEXTS, TASK_TOKENS = 3000, 1 << 18  # least texts of a training step, tokens of a task
 _END = np.uint64(0x5E17B3D1A2C4E6F9)
 
 
+def _shared_output(word: np.ndarray) -> np.ndarray:
+    return NAMED + ((word >> np.uint64(40)) % np.uint64(OUTPUTS - NAMED)).astype(np.int64)
+
+
 class Tokens(NamedTuple):
     word: np.ndarray     # hash of each token
     ending: np.ndarray   # class that its last letters give
@@ -51,20 +59,39 @@ def _tokens(texts: pa.Array) -> Tokens:
     return Tokens(np.insert(w.hashes(), at, _END), np.insert(ending, at, 0), np.insert(w.doc, at, np.arange(n)))
 
 
+def _softmax(start: np.ndarray, weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    v = start + weights[slots[0]]
+    for s in slots[1:]:
+        v += weights[s]
+    v -= v.max(axis=1, keepdims=True)
+    np.exp(v, out=v)
+    v /= v.sum(axis=1, keepdims=True)
+    return v
+
+
+def _add_errors(table: np.ndarray, slots: np.ndarray, error: np.ndarray) -> None:
+    for s in slots:
+        order = np.argsort(s, kind="stable")
+        slot, first = np.unique(s[order], return_index=True)
+        table[slot] += np.add.reduceat(error[order], first, axis=0)
+
+
 class WordModel(NamedTuple):
+    """A cell is an output of a class: ``class * OUTPUTS + output``."""
     word: np.ndarray     # sorted hashes of the most frequent words
     count: np.ndarray
-    own: np.ndarray      # sorted hashes of the words that are classes
-    size: np.ndarray     # tokens and types of each class, and one unseen
-    start: np.ndarray    # log-odds of the classes without context
-    weights: np.ndarray
+    own: np.ndarray      # sorted hashes of the words with a cell of their own
+    cell: np.ndarray
+    size: np.ndarray     # tokens and types of each cell, and one unseen
+    starts: tuple[np.ndarray, np.ndarray]   # log-odds of classes, and of each one's outputs, without context
+    weights: tuple[np.ndarray, np.ndarray]
 
-    def classes(self, t: Tokens) -> np.ndarray:
+    def cells(self, t: Tokens) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.own, t.word), len(self.own) - 1)
-        return np.where(self.own[at] == t.word, at, t.ending)
+        return np.where(self.own[at] == t.word, self.cell[at], t.ending * OUTPUTS + _shared_output(t.word))
 
-    def features(self, t: Tokens, kind: np.ndarray) -> np.ndarray:
-        """Slots of the three features of every token."""
+    def contexts(self, t: Tokens, kind: np.ndarray) -> np.ndarray:
+        """The three features of every token."""
         def before(v, j, none):
             out = np.full(len(v), none, np.uint64)
             same = t.doc[j:] == t.doc[:-j] if j < len(v) else np.zeros(0, bool)
@@ -73,49 +100,55 @@ class WordModel(NamedTuple):
         k = kind.astype(np.uint64)
         rows = [before(t.word, 1, 1), before(k, 1, CLASSES) * np.uint64(CLASSES + 1) + before(k, 2, CLASSES),
                 before(t.word, 2, 1)]
-        return np.stack([(mix(r + np.uint64(i << 40)) & np.uint64(SLOTS - 1)).astype(np.int64)
-                         for i, r in enumerate(rows)])
-
-    def chances(self, slots: np.ndarray) -> np.ndarray:
-        """Probability of every class after each token's context."""
-        v = self.start + self.weights[slots[0]]
-        for s in slots[1:]:
-            v += self.weights[s]
-        v -= v.max(axis=1, keepdims=True)
-        np.exp(v, out=v)
-        v /= v.sum(axis=1, keepdims=True)
-        return v
-
-
-def _train(texts: DataFrame, model: WordModel, rounds: int, rate: float = 0.7) -> WordModel:
-    """AdaGrad steps along the gradient over all ``texts``."""
-    words, model = model[:2], model._replace(word=None, count=None)  # gradients need no counts
-    past = np.full((SLOTS, CLASSES), 1e-8, np.float32)
-    for _ in range(rounds):
-        def gradient(batches, model=model):
-            total = np.zeros((SLOTS * CLASSES) + 1, np.float32)
-            table = total[:-1].reshape(SLOTS, CLASSES)
+        return np.stack([mix(r + np.uint64(i << 40)) for i, r in enumerate(rows)])
+
+    def chances(self, t: Tokens, cell: np.ndarray):
+        """For the classes, then for the outputs of those classes that have
+        several: the tokens, their feature slots, the probability of everything
+        that could stand there, and what does."""
+        kind, output = np.divmod(cell, OUTPUTS)
+        contexts, mask = self.contexts(t, kind), np.uint64(SLOTS - 1)
+        slots = (contexts & mask).astype(np.int64)
+        yield np.arange(len(kind)), slots, _softmax(self.starts[0], self.weights[0], slots), kind
+        at = np.flatnonzero(kind >= OWN)
+        if len(at):
+            kind = kind[at]
+            slots = (mix(contexts[:, at] + kind.astype(np.uint64)) & mask).astype(np.int64)
+            yield at, slots, _softmax(self.starts[1][kind], self.weights[1], slots), output[at]
+
+
+def _train(texts: DataFrame, model: WordModel, shares: int, tasks: int, steps: int, rate: float = 0.7) -> WordModel:
+    """AdaGrad steps, each along the gradient over the next of the ``shares`` of
+    ``texts`` (column ``share``)."""
+    widths = (CLASSES, OUTPUTS)
+    past = [np.full((SLOTS, w), EVENTS ** 2, np.float32) for w in widths]
+    for step in range(steps):
+        # Tasks need no counts, and weights of half precision do for a gradient.
+        sent = model._replace(word=None, count=None, weights=tuple(w.astype(np.float16) for w in model.weights))
+
+        def gradient(batches, sent=sent):
+            total = np.zeros(SLOTS * sum(widths), np.float32)
+            tables = [v.reshape(SLOTS, -1) for v in np.split(total, [SLOTS * CLASSES])]
+            model = sent._replace(weights=tuple(w.astype(np.float32) for w in sent.weights))
             for batch in batches:
                 for part in chunks(batch, "text", PART):
                     t = _tokens(part.column(0))
-                    kind = model.classes(t)
-                    slots = model.features(t, kind)
-                    error = model.chances(slots)
-                    error[np.arange(len(kind)), kind] -= 1
-                    for s in slots:
-                        order = np.argsort(s, kind="stable")
-                        slot, first = np.unique(s[order], return_index=True)
-                        table[slot] += np.add.reduceat(error[order], first, axis=0)
-                    total[-1] += len(kind)
+                    for table, (_, slots, error, true) in zip(tables, model.chances(t, model.cells(t))):
+                        error[np.arange(len(true)), true] -= 1
+                        _add_errors(table, slots, error)
             return total
-        total = sum_vectors(texts, gradient, np.float32)
-        g = total[:-1].reshape(SLOTS, CLASSES) / max(total[-1], 1)
-        past += g * g
-        model = model._replace(weights=model.weights - rate * g / np.sqrt(past))
-    return model._replace(word=words[0], count=words[1])
+        total = sum_vectors(texts.where(F.col("share") == step % shares).select("text").coalesce(tasks),
+                            gradient, np.float32)
+        weights = []
+        for w, p, g in zip(model.weights, past, np.split(total, [SLOTS * CLASSES])):
+            g = g.reshape(SLOTS, -1)
+            p += g * g
+            weights.append(w - rate * g / np.sqrt(p))
+        model = model._replace(weights=tuple(weights))
+    return model
 
 
-def score_texts(docs: DataFrame, learn: str = "true", sample_docs: int = 3000, rounds: int = 10) -> DataFrame:
+def score_texts(docs: DataFrame, learn: str = "true", steps: int = 10) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``learned``
     (whether the SQL condition ``learn`` holds), ``n_tokens``, ``n_known`` (tokens
     that training texts have), ``train_tokens``, ``base_score`` (log10
@@ -152,30 +185,47 @@ def score_texts(docs: DataFrame, learn: str = "true", sample_docs: int = 3000, r
     word = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(word)
     word, n, ending = word[order], top.column("n").to_numpy()[order], top.column("ending").to_numpy()[order]
-    own = np.unique(np.append(word[np.lexsort((word, -n))][:OWN - 1], _END))
+    alone = np.unique(np.append(word[np.lexsort((word, -n))][:OWN - 1], _END))
+    rest = np.flatnonzero(~np.isin(word, alone))
+    rest = rest[np.lexsort((word[rest], -n[rest], ending[rest]))]
+    rank = np.arange(len(rest)) - np.searchsorted(ending[rest], ending[rest])
+    named, rank = rest[rank < NAMED], rank[rank < NAMED]
+    own = np.concatenate([alone, word[named]])
+    cell = np.concatenate([np.arange(len(alone)) * OUTPUTS, ending[named].astype(np.int64) * OUTPUTS + rank])
+    own, cell = own[np.argsort(own)], cell[np.argsort(own)]
 
-    sums = {r.ending: (r.n, r.types) for r in counts.groupBy("ending").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect()}
-    size = np.array([sums.get(k, (0, 0)) for k in range(CLASSES)], float)
+    size = np.zeros((CLASSES * OUTPUTS, 2))
+    output = F.shiftrightunsigned("word", 40) % (OUTPUTS - NAMED) + NAMED
+    for r in counts.groupBy((F.col("ending") * OUTPUTS + output).alias("cell")).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect():
+        size[r.cell] = r.n, r.types
     apart = np.flatnonzero(np.isin(word, own))
-    np.subtract.at(size, ending[apart], np.stack([n[apart], np.ones(len(apart))], axis=1))
-    size[np.searchsorted(own, word[apart])] = np.stack([n[apart], np.ones(len(apart))], axis=1)
-    model = WordModel(word, n.astype(np.float64), own, np.log10(size.sum(axis=1) + 1),
-                      np.log((size[:, 0] + 0.5) / (size[:, 0] + 0.5).sum()).astype(np.float32),
-                      np.zeros((SLOTS, CLASSES), np.float32))
+    moved = np.stack([n[apart], np.ones(len(apart))], axis=1)
+    np.subtract.at(size, ending[apart] * OUTPUTS + _shared_output(word[apart]), moved)
+    size[cell[np.searchsorted(own, word[apart])]] = moved
+    seen = size[:, 0].reshape(CLASSES, OUTPUTS)
+    starts = tuple(np.log((v + 0.5) / (v + 0.5).sum(axis=-1, keepdims=True)).astype(np.float32)
+                   for v in (seen.sum(axis=1), seen))
+    model = WordModel(word, n.astype(np.float64), own, cell, np.log10(size.sum(axis=1) + 1), starts,
+                      tuple(np.zeros((SLOTS, w), np.float32) for w in (CLASSES, OUTPUTS)))
     n_training = int(n[word == _END].sum())  # every text has one end
-    share = min(1.0, sample_docs / max(n_training, 1))
-    sample = (training.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30)).select("text")
-              .limit(2 * sample_docs).repartition(TRAIN_TASKS).checkpoint())
-    model = _train(sample, model, rounds) if n_training else model
+    if n_training:
+        # Each step takes its own share of the texts; few texts are taken again.
+        shares = max(k for k in range(1, steps + 1) if steps % k == 0 and (k == 1 or k * SHARE_TEXTS <= n_training))
+        place = f"{ensure_checkpoint_dir(docs.sparkSession)}/word_model/{uuid.uuid4().hex}"
+        training.select("text", F.pmod("key", F.lit(shares)).cast("int").alias("share")).write.partitionBy(
+            "share").parquet(place)
+        texts = docs.sparkSession.read.schema("text string, share int").parquet(place)
+        model = _train(texts, model, shares, -(-tokens // (shares * TASK_TOKENS)), steps)
 
     def score(batches):
         for batch in batches:
             for part in chunks(batch, "text", PART):
                 n_docs, t = part.num_rows, _tokens(part.column(1))
-                kind = model.classes(t)
-                p = model.chances(model.features(t, kind))[np.arange(len(kind)), kind]
-                chance = np.bincount(t.doc, np.log10(p) - model.size[kind], n_docs)
+                cell = model.cells(t)
+                chance = np.bincount(t.doc, -model.size[cell], n_docs)
+                for which, _, p, true in model.chances(t, cell):
+                    chance += np.bincount(t.doc[which], np.log10(p[np.arange(len(true)), true]), n_docs)
                 at = np.minimum(np.searchsorted(model.word, t.word), max(len(model.word) - 1, 0))
                 known = model.word[at] == t.word if len(model.word) else np.zeros(len(at), bool)
                 logs = np.bincount(t.doc[known], np.log10(model.count[at[known]] + 1), n_docs)
