@@ -29,7 +29,7 @@ from ..session import ensure_checkpoint_dir
 from .tasks import map_arrow, sum_vectors
 from .words import SPACES, chunks, mix, words_of
 
-CLASSES, OWN, SLOTS = 64, 24, 1 << 13
+CLASSES, OWN, SLOTS = 64, 24, 1 << 14
 OUTPUTS, NAMED = 32, 16  # of a class; the first ones are those of its most frequent words
 EVENTS = 30.0  # a weight moves slowly until its context was seen about so often
 FREQUENT = 1 << 20
@@ -148,7 +148,7 @@ def _train(texts: DataFrame, model: WordModel, shares: int, tasks: int, steps: i
     return model
 
 
-def score_texts(docs: DataFrame, learn: str = "true", steps: int = 10) -> DataFrame:
+def score_texts(docs: DataFrame, learn: str = "true", steps: int = 12) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``learned``
     (whether the SQL condition ``learn`` holds), ``n_tokens``, ``n_known`` (tokens
     that training texts have), ``train_tokens``, ``base_score`` (log10
