@@ -52,8 +52,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without ten consecutive words of a benchmark item."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), least_words=10)
+    """Documents without ten consecutive words of a benchmark item, or all words
+    of one that has five to nine.  Shorter items also occur by chance."""
+    found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), least_words=5)
     gone = found.where("n_hit > 0").select(F.col("key").alias("_key")).distinct()
     return docs.join(gone, _key() == F.col("_key"), "left_anti")
 

@@ -11,3 +11,11 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     got = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
     assert len(got) == 6 and {(1, texts[0]), (7, texts[2]), (8, texts[3]), (9, None), (None, "")} < set(got)
     assert sum((t or "").startswith("b0") for _, t in got) == 1
+
+
+def test_a_document_with_a_whole_short_benchmark_item_goes(spark, tmp_dir):
+    items = [("a", "which river flows through the old town of Haven"), ("b", "the town")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    rows = [(1, f"They asked: {items[0][1]}? Nobody knew."), (2, "We like the town and its old river.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, tmp_dir).collect()] == [2]
