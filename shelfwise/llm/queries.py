@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes a session and a folder with the Parquet tables
-``documents``, ``pages``, ``benchmark`` and ``labels``, and returns one row per
-document or page.  Rows that a model may not learn from are set apart by a
+``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``, and returns
+one row per document, page or match.  Rows that a model may not learn from are set apart by a
 checksum of their id, so that its accuracy on them can be measured.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import (decontaminate, hosts, language, mixing, near_copies, quality, repeated_lines, toxicity,
-               web_archive, word_model)
+from . import (decontaminate, fill_middle, hosts, language, mixing, near_copies, quality, repeated_lines,
+               resampling, top_matches, toxicity, web_archive, word_model)
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block")]
@@ -100,3 +100,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     found = mixing.mix_sources(_read(spark, folder, "documents"))
     return found.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_matches.best_matches(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of documents that resemble the benchmark's texts."""
+    found = resampling.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged for filling in the middle, and rebuilt from that."""
+    found = fill_middle.restore(fill_middle.rearrange(_read(spark, folder, "documents")))
+    digest = lambda c: F.sha2(F.encode(c, "UTF-8"), 256)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output").alias("output_sha256"),
+                        digest("text").alias("restored_sha256"))
