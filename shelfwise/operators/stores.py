@@ -271,34 +271,39 @@ def _in_layout(layouts: dict, col: str) -> Column:
     return F.col("catalogue").isin([c for c, cols in layouts.items() if col in cols])
 
 
+def number_registrations(form: DataFrame, master: DataFrame) -> DataFrame:
+    """One row per form row and registration catalogue, with the new store,
+    address and entity IDs: each catalogue's own seed plus the form row's rank."""
+    r = _per_catalogue(rank_form(with_registration_defaults(form)), master)
+    ids = {"SucID": "store_seed", "DirID": "address_seed", "DirEntidadID": "entity_seed"}
+    return r.select(*[c for c in r.columns if c not in ("rank", *ids.values())],
+                    *[(F.col(seed) + F.col("rank")).cast("long").alias(name) for name, seed in ids.items()])
+
+
+def store_rows_of(numbered: DataFrame) -> DataFrame:
+    """Store rows of numbered registrations; columns outside a catalogue's
+    layout are null."""
+    promoter = F.lit(REGISTRATION_DEFAULTS["SucPromotor"]).cast("int")
+    return numbered.select("catalogue", *[
+        F.when(_in_layout(STORE_LAYOUTS, c), promoter if c == "SucPromotor" else F.col(c)).alias(c)
+        for c in STORE_ROW_COLUMNS])
+
+
+def address_rows_of(numbered: DataFrame) -> DataFrame:
+    """Address rows of numbered registrations, as ``store_rows_of``."""
+    return numbered.select("catalogue", *[F.when(_in_layout(ADDRESS_LAYOUTS, c), F.col(c)).alias(c)
+                                          for c in ADDRESS_ROW_COLUMNS])
+
+
 def new_store_rows(form: DataFrame, master: DataFrame) -> DataFrame:
     """Store rows with new IDs (seed + rank) for each registration catalogue;
     columns outside a catalogue's layout are null."""
-    r = _per_catalogue(rank_form(with_registration_defaults(form)), master)
-    values = {
-        "SucID": (F.col("store_seed") + F.col("rank")).cast("long"),
-        "SucCodCliente": F.col("SucCodCliente").cast("string"),
-        "SucPromotor": F.lit(REGISTRATION_DEFAULTS["SucPromotor"]).cast("int"),
-    }
-    cols = []
-    for c in STORE_ROW_COLUMNS:
-        v = values.get(c, F.col(c))
-        cols.append(F.when(_in_layout(STORE_LAYOUTS, c), v).alias(c))
-    return r.select("catalogue", *cols)
+    return store_rows_of(number_registrations(form, master))
 
 
 def new_address_rows(form: DataFrame, master: DataFrame) -> DataFrame:
     """Address rows with new address and entity IDs, each from its own seed."""
-    r = _per_catalogue(rank_form(with_registration_defaults(form)), master)
-    values = {
-        "DirID": (F.col("address_seed") + F.col("rank")).cast("long"),
-        "DirEntidadID": (F.col("entity_seed") + F.col("rank")).cast("long"),
-    }
-    cols = []
-    for c in ADDRESS_ROW_COLUMNS:
-        v = values.get(c, F.col(c))
-        cols.append(F.when(_in_layout(ADDRESS_LAYOUTS, c), v).alias(c))
-    return r.select("catalogue", *cols)
+    return address_rows_of(number_registrations(form, master))
 
 
 def catalogue_layout(rows: DataFrame, catalogue: str, layouts: dict) -> DataFrame:
@@ -316,10 +321,10 @@ def address_layout(rows: DataFrame, catalogue: str) -> DataFrame:
     return catalogue_layout(rows, catalogue, ADDRESS_LAYOUTS)
 
 
-def onboard_stores(form: DataFrame, master: DataFrame) -> dict[str, DataFrame]:
-    """The six registration tables: store and address rows with new IDs for
-    each master catalogue, in each catalogue's own layout."""
-    store_rows, address_rows = new_store_rows(form, master), new_address_rows(form, master)
+def registration_tables(numbered: DataFrame) -> dict[str, DataFrame]:
+    """The six registration tables: store and address rows for each master
+    catalogue, in each catalogue's own layout."""
+    store_rows, address_rows = store_rows_of(numbered), address_rows_of(numbered)
     out = {}
     for c in CATALOGUES:
         out[f"{c}_stores"] = store_layout(store_rows, c)

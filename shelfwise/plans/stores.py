@@ -71,16 +71,3 @@ def run_store_audit(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     write_delimited(stores.export_resolved_stores(stores.audit_stores(cat, chains, master)),
                     paths["resolved"])
     return paths
-
-
-def run_registration(spark: SparkSession, form: DataFrame, master: DataFrame,
-                     out: str) -> dict[str, str]:
-    """Append new store and address rows to each catalogue's tables under
-    ``out`` (``<catalogue>_stores`` and ``<catalogue>_addresses``), each in
-    that catalogue's own layout."""
-    paths = {}
-    for name, rows in stores.onboard_stores(form, master).items():
-        path = os.path.join(out, name)
-        rows.write.mode("append").parquet(path)
-        paths[name] = path
-    return paths

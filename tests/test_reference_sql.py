@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.plans import analytics, extracts, ingest, restatement, stores, weekly
+from shelfwise.plans import analytics, extracts, ingest, registration, restatement, stores, weekly
 from shelfwise.plans.sql_common import reference_sql
 from shelfwise.streaming import jobs as streams
 
@@ -53,6 +53,7 @@ JOBS = {
     "patch_store_ids": stores.patch_store_ids,
     "export_resolved_stores": stores.export_resolved_stores,
     "id_range": stores.id_range,
+    "onboard_stores": registration.onboard_stores,
     "chain_week_sellout": analytics.chain_week_sellout,
     "weeks_of_cover": analytics.weeks_of_cover,
     "out_of_stock_weeks": analytics.out_of_stock_weeks,

@@ -124,7 +124,8 @@ def test_registration_tables_use_each_catalogue_layout(spark, sf001):
     cat = read_table(spark, sf001, "store_catalogue")
     chains = read_table(spark, sf001, "chain_catalogue")
     master = read_table(spark, sf001, "store_master")
-    tables = stores.onboard_stores(stores.onboarding_form(cat, chains, master), master)
+    tables = stores.registration_tables(
+        stores.number_registrations(stores.onboarding_form(cat, chains, master), master))
     widths = {name: len(df.columns) for name, df in tables.items()}
     assert widths == {"CIG_stores": 17, "CAT_stores": 18, "MAS_stores": 19,
                       "CIG_addresses": 11, "CAT_addresses": 13, "MAS_addresses": 13}
