@@ -17,11 +17,12 @@ from .joins import bounded_broadcast
 STATUSES = ("mapped", "resolved", "registered", "unknown_chain", "rejected")
 
 
-def stores_to_register(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
-    """The registration form with one row per chain and store code.  Of several
+def stores_to_register(audit: DataFrame) -> DataFrame:
+    """The registration form with one row per chain and store code, from an
+    audit with its details (``stores.audit_details``).  Of several
     rows the first by country, street and name stands; rows without a store
     code cannot be registered."""
-    form = stores.onboarding_form(catalogue, chains, master).where(F.col("SucCodCliente").isNotNull())
+    form = stores.form_of(audit).where(F.col("SucCodCliente").isNotNull())
     keys = ("CadID", "SucCodCliente")
     order = ["country", "DirCalle", "SucNombre"]
     others = [c for c in form.columns if c not in (*keys, *order)]
@@ -44,17 +45,14 @@ def extend_master(master: DataFrame, numbered: DataFrame) -> DataFrame:
     return master.unionByName(missing, allowMissingColumns=True)
 
 
-def final_store_ids(catalogue: DataFrame, chains: DataFrame, master: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Every vendor catalogue row with its ``status`` and final ``store_id``.
-
-    ``master`` is the store master before the registrations ``numbered``.
-    """
+def final_store_ids(catalogue: DataFrame, audit: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Every vendor catalogue row with its ``status`` and final ``store_id``,
+    from the audit before the registrations ``numbered``."""
     columns = ["sheet_row", "country", "store_name", "store_code"]
     own = positive_int("store_id_raw")
     mapped = catalogue.where(own.isNotNull()).select(*columns, F.lit("mapped").alias("status"), own.alias("store_id"))
     new = numbered.where(F.col("catalogue") == stores.FACT_CATALOGUE).select(
         F.col("CadID").alias("chain_id"), F.col("SucCodCliente").alias("store_code"), F.col("SucID").alias("_new"))
-    audit = stores.audit_stores(catalogue, chains, master)
     status = (F.when(F.col("status") != "unregistered", F.col("status"))
               .when(F.col("_new").isNotNull(), F.lit("registered")).otherwise(F.lit("rejected")))
     others = (audit.join(bounded_broadcast(new), ["chain_id", "store_code"], "left")

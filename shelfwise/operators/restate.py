@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions import strip_leading_zeros
 from ..tables import FACT_KEYS, FACT_SALES, FACT_STOCK, MEASURE, measure_sum
+from .joins import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -125,8 +126,11 @@ def _attribute_cols(spec: RestateSpec, prefix: str) -> list[Column]:
     return cols
 
 
-def restate(old: DataFrame, new: DataFrame, spec: RestateSpec) -> DataFrame:
-    """Merge ``new`` into ``old`` under the spec's per-column rules."""
+def restate(old: DataFrame, new: DataFrame, spec: RestateSpec, keep_old: bool = False) -> DataFrame:
+    """Merge ``new`` into ``old`` under the spec's per-column rules.
+
+    With ``keep_old`` every row also tells what ``old`` held: ``was_there``,
+    and each measure as ``old_<measure>`` (0 if it was not there)."""
     cols = [*spec.keys, *spec.attributes, *spec.measures]
     u = (_keyed(old, spec).select(*cols, F.lit(False).alias("_new"))
          .unionByName(_keyed(new, spec).select(*cols, F.lit(True).alias("_new"))))
@@ -146,9 +150,33 @@ def restate(old: DataFrame, new: DataFrame, spec: RestateSpec) -> DataFrame:
             for m in spec.sales]
     out += [prefer_new_nonzero(F.col(f"n_{m}"), F.col(f"o_{m}"), np_, op_).cast(MEASURE).alias(m)
             for m in spec.stock]
+    if keep_old:
+        out += [op_.alias("was_there"), *[F.coalesce(F.col(f"o_{m}"), F.lit(0)).cast(MEASURE).alias(f"old_{m}")
+                                          for m in spec.measures]]
     return g.select(*out)
 
 
+def key_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The restated fact's keys with what restating would do to each: ``added``
+    (the history lacks it) or ``changed`` (a measure differs, compared exactly),
+    and its sales before and after."""
+    both = restate(old, new, FACT_SPEC, keep_old=True)
+    differs = F.exists(F.array(*[F.col(m) != F.col(f"old_{m}") for m in FACT_SPEC.measures]), lambda d: d)
+    return both.select(*FACT_KEYS, (~F.col("was_there")).alias("added"), (F.col("was_there") & differs).alias("changed"),
+                       F.col("old_sales_units").alias("units_before"), F.col("sales_units").alias("units_after"),
+                       F.col("old_sales_amount").alias("amount_before"), F.col("sales_amount").alias("amount_after"))
+
+
+def stale_weeks(old: DataFrame, new: DataFrame, products: DataFrame) -> DataFrame:
+    """Per country and week of the restated fact: its keys, how many of them are
+    new or changed, and the sales before and after."""
+    countries = bounded_broadcast(products.select("product_id", "country"))
+    count = lambda flag: F.count_if(F.col(flag)).cast("long")
+    return (key_changes(old, new).join(countries, "product_id", "left").groupBy("country", "time_id")
+            .agg(F.count(F.lit(1)).alias("keys"), count("added").alias("added_keys"), count("changed").alias("changed_keys"),
+                 *[measure_sum(c).alias(c) for c in ("units_before", "units_after", "amount_before", "amount_after")]))
+
+
 def restate_fact(old: DataFrame, new: DataFrame) -> DataFrame:
     """Restate the weekly fact: 3 keys, 3 sales and 10 stock measures."""
     return restate(old, new, FACT_SPEC)

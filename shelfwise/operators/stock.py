@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..tables import STOCK_MEASURES, measure_sum
+from ..tables import MEASURE, STOCK_MEASURES, measure_sum
 from ..session import ensure_checkpoint_dir
 from .joins import bounded_broadcast
 
@@ -205,6 +205,19 @@ def stock_days_back_pivot(sales: DataFrame, stock: DataFrame,
                     *[F.col(str(i)).alias(f"d{i}") for i in labels])
 
 
+def stock_chain_date_report(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """The back-fill report as a calendar: one row per country, month and chain,
+    and the in-store units of the snapshots chosen from each day of the month
+    in ``d01`` to ``d31``.  A day without a chosen snapshot, or with unreadable
+    units only, is null.  Months are those of the snapshots, not of the weeks
+    they stand for."""
+    days = stock_by_chain_date(sales, stock)
+    p = (days.withColumn("day", F.dayofmonth("stock_date"))
+         .groupBy("country", F.trunc("stock_date", "month").alias("month"), "chain")
+         .pivot("day", list(range(1, 32))).agg(F.sum("store_units")))
+    return p.select("country", "month", "chain", *[F.col(str(i)).cast(MEASURE).alias(f"d{i:02d}") for i in range(1, 32)])
+
+
 MERGE_KEYS = ("country", "week_end", "chain", "store_name", "barcode")
 
 

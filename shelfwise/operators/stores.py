@@ -132,7 +132,8 @@ def unregistered(stores_: DataFrame, master: DataFrame) -> DataFrame:
     return stores_.join(master_matches(master), ["store_code", "chain_id"], "left_anti")
 
 
-def _audit(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
+def audit_details(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
+    """The store audit with all columns of the catalogue and the chain."""
     u = match_store_master(attach_chain(unmapped_rows(catalogue), chains), master)
     status = (F.when(F.col("_chain").isNull() | F.col("client_group").isNull(), F.lit("unknown_chain"))
               .when(F.col("master_id").isNotNull(), F.lit("resolved"))
@@ -144,7 +145,7 @@ def _audit(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFr
 def audit_stores(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
     """Every unmapped catalogue row labelled ``unknown_chain``,
     ``unregistered`` or ``resolved`` (with the master store ID)."""
-    return _audit(catalogue, chains, master).select(
+    return audit_details(catalogue, chains, master).select(
         "sheet_row", "country", "store_name", "store_code", "sub_chain", "client_group",
         "chain_id", "status", "store_id")
 
@@ -152,7 +153,12 @@ def audit_stores(catalogue: DataFrame, chains: DataFrame, master: DataFrame) ->
 def onboarding_form(catalogue: DataFrame, chains: DataFrame, master: DataFrame) -> DataFrame:
     """The 23-column registration form, one row per unregistered store,
     preceded by the store's country."""
-    a = _audit(catalogue, chains, master).where(F.col("status") == "unregistered")
+    return form_of(audit_details(catalogue, chains, master))
+
+
+def form_of(details: DataFrame) -> DataFrame:
+    """The registration form of the unregistered stores of an audit."""
+    a = details.where(F.col("status") == "unregistered")
     given = {
         "SucNombre": F.concat(F.col("sub_chain_name"), F.lit(" ("), F.col("store_code"), F.lit(")")),
         "SucCodCliente": F.col("store_code"),

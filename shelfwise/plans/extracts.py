@@ -77,6 +77,11 @@ def stock_days_back_pivot(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_days_back_pivot(current_sales(spark, root), current_stock(spark, root))
 
 
+def stock_chain_date_report(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen in-store stock per chain and month, by day of the month."""
+    return stock.stock_chain_date_report(current_sales(spark, root), current_stock(spark, root))
+
+
 def merge_sales_stock(spark: SparkSession, root: str) -> DataFrame:
     sales, stk = current_sales(spark, root), current_stock(spark, root)
     return stock.merge_sales_stock(sales, stock.stock_as_of(sales, stk))

@@ -32,12 +32,12 @@ class Onboarding:
     catalogue: DataFrame
 
 
-def _logged(spark: SparkSession, out: str, schema) -> DataFrame:
-    rows = read_stored(spark, f"{out}/registrations", schema)
+def _logged(spark: SparkSession, out: str) -> DataFrame | None:
     commits = read_stored(spark, f"{out}/commits", "batch string")
-    if rows is None or commits is None:
-        return spark.createDataFrame([], schema)
-    return rows.join(F.broadcast(commits.distinct()), "batch", "left_semi")  # one commit a run
+    if commits is None:
+        return None
+    # One commit for each run that registered stores.
+    return spark.read.parquet(f"{out}/registrations").join(F.broadcast(commits.distinct()), "batch", "left_semi")
 
 
 def _append_missing(rows: DataFrame, path: str, key: str) -> None:
@@ -58,20 +58,23 @@ def run_onboarding(spark: SparkSession, root: str, out: str) -> Onboarding:
     of unknown chains and those rejected for want of a store code.
     """
     catalogue, chains, master = (read_table(spark, root, t) for t in ("store_catalogue", "chain_catalogue", "store_master"))
-    form = registration.stores_to_register(catalogue, chains, master)
-    schema = stores.number_registrations(form.limit(0), master).withColumn("batch", F.lit("")).schema
-    known = registration.extend_master(master, _logged(spark, out, schema))
-    batch = uuid.uuid4().hex
-    form = registration.stores_to_register(catalogue, chains, known)
+    ensure_checkpoint_dir(spark)
+    log, batch = _logged(spark, out), uuid.uuid4().hex
+    known = master if log is None else registration.extend_master(master, log)
+    audit = stores.audit_details(catalogue, chains, known).checkpoint()
+    form = registration.stores_to_register(audit).checkpoint()
     if not form.isEmpty():
         write_delimited(form.drop("country"), f"{out}/forms/{batch}")
         (stores.number_registrations(form, known).withColumn("batch", F.lit(batch))
          .write.mode("append").partitionBy("batch").parquet(f"{out}/registrations"))
         spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{out}/commits")
-    log = _logged(spark, out, schema)
-    for name, rows in stores.registration_tables(log).items():
-        _append_missing(rows, f"{out}/{name}", "SucID" if name.endswith("stores") else "DirID")
-    final = registration.final_store_ids(catalogue, chains, known, log.where(F.col("batch") == batch))
+        log = _logged(spark, out)
+    if log is None:  # there never was a store to register
+        log = stores.number_registrations(form, known).withColumn("batch", F.lit(batch))
+    else:
+        for name, rows in stores.registration_tables(log).items():
+            _append_missing(rows, f"{out}/{name}", "SucID" if name.endswith("stores") else "DirID")
+    final = registration.final_store_ids(catalogue, audit, log.where(F.col("batch") == batch)).checkpoint()
     write_delimited(final.where(F.col("status").isin("unknown_chain", "rejected")), f"{out}/for_stewards")
     return Onboarding(final, registration.extend_master(master, log), registration.with_final_ids(catalogue, final))
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import restate
+from ..session import ensure_checkpoint_dir
+from ..sources.paths import path_exists, read_stored
 from ..sources.sinks import publish
 from ..tables import read_table
 from .weekly import weekly_fact
@@ -74,16 +76,15 @@ def refresh_history_from_extracts(spark: SparkSession, root: str) -> DataFrame:
                                 weekly_fact(spark, root).drop("country"))
 
 
-# ---------------------------------------------------------------------------
-# Restartable, week-partitioned application of batches to a stored history.
+def stale_history_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The published weeks that loading the extracts again would change, and by
+    how much."""
+    return restate.stale_weeks(read_table(spark, root, "fact_history"), weekly_fact(spark, root).drop("country"),
+                               read_table(spark, root, "product_master"))
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
 
+# ---------------------------------------------------------------------------
+# Restartable, week-partitioned application of batches to a stored history.
 
 def _weeks_of(df: DataFrame) -> list[int]:
     # One row per touched week: bounded by the calendar, not by the data.
@@ -139,9 +140,9 @@ def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: Dat
     log_path = os.path.join(state, "applied")
     spec = restate.WAREHOUSE_SPEC
     schema = restate.collapse(history, spec).schema
-    if _read_or_none(spark, hist_path) is None:
+    if not path_exists(spark, hist_path):
         publish(restate.collapse(history, spec), hist_path, ["time_id"])
-    applied = _read_or_none(spark, log_path)
+    applied = read_stored(spark, log_path, "batch_id long, delivered_at timestamp, applied_at timestamp")
     pending = batches.select("batch_id", "delivered_at")
     if applied is not None:
         pending = pending.join(applied.select("batch_id"), "batch_id", "left_anti")
@@ -172,15 +173,28 @@ def run_apply_redeliveries(spark: SparkSession, history: DataFrame, batches: Dat
     return spark.read.schema(schema).parquet(hist_path).select(*schema.fieldNames())
 
 
-def run_refresh_history(spark: SparkSession, root: str, history_path: str,
-                        staging: str) -> DataFrame:
-    """Merge the weekly load into a stored fact history, rewriting only the
-    weeks the load touches; return the stored history."""
-    new = weekly_fact(spark, root).drop("country")
-    if _read_or_none(spark, history_path) is None:
-        publish(restate.collapse(read_table(spark, root, "fact_history"), restate.FACT_SPEC),
-                history_path, ["time_id"])
-    schema = restate.collapse(read_table(spark, root, "fact_history"), restate.FACT_SPEC).schema
-    _merge_weeks(spark, history_path, staging, new, schema, restate.restate_fact)
-    return spark.read.schema(schema).parquet(history_path)
+def merge_into_history(fact: DataFrame, history: DataFrame, path: str) -> DataFrame:
+    """Merge a weekly fact into the history stored at ``path``, by week, and
+    return it.  ``history`` starts a store that does not exist yet.
 
+    Only weeks in which a key is new or a measure changes are rewritten; the
+    files of all others stay as they are.  ``fact`` is read twice and should
+    be a stored table.
+    """
+    spark = fact.sparkSession
+    first = restate.collapse(history, restate.FACT_SPEC)
+    if not path_exists(spark, path):
+        publish(first, path, ["time_id"])
+    stored = spark.read.schema(first.schema).parquet(path)
+    stale = _weeks_of(restate.key_changes(stored, fact).where("added or changed"))
+    staging = os.path.join(ensure_checkpoint_dir(spark), "history", uuid.uuid4().hex)
+    _merge_weeks(spark, path, staging, fact.where(F.col("time_id").isin(stale)), first.schema, restate.restate_fact)
+    return spark.read.schema(first.schema).parquet(path).select(*first.columns)
+
+
+def run_refresh_history(spark: SparkSession, root: str, history_path: str) -> DataFrame:
+    """Load the weekly fact from the extracts and merge it into the stored
+    history, rewriting only the weeks that it changes; return the history."""
+    ensure_checkpoint_dir(spark)
+    return merge_into_history(weekly_fact(spark, root).drop("country").checkpoint(),
+                              read_table(spark, root, "fact_history"), history_path)

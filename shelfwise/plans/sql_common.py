@@ -84,19 +84,14 @@ def reference_sql(name: str) -> str:
         path = os.path.join(os.path.dirname(here), "streaming", f"{name}.sql")
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
-    audit = open(os.path.join(os.path.dirname(__file__), "audit_stores.sql"),
-                 encoding="utf-8").read()
-    audit = "\n".join(l for l in audit.splitlines() if not l.startswith("--"))
-    if "{weekly_fact}" in text:
-        fact = open(os.path.join(os.path.dirname(__file__), "weekly_fact.sql"),
-                    encoding="utf-8").read()
-        fact = "\n".join(l for l in fact.splitlines() if not l.startswith("--"))
-        text = text.replace("{weekly_fact}", fact)
-    if "{compare}" in text:
-        cmp = open(os.path.join(os.path.dirname(__file__), "compare_inventory_snapshots.sql"),
-                   encoding="utf-8").read()
-        text = text.replace("{compare}", "\n".join(l for l in cmp.splitlines()
-                                                   if not l.startswith("--")))
+    def job(name: str) -> str:
+        with open(os.path.join(here, f"{name}.sql"), encoding="utf-8") as fh:
+            return "".join(l for l in fh if not l.startswith("--")).strip()
+
+    audit = job("audit_stores")
+    text = text.replace("{compare}", job("compare_inventory_snapshots"))
+    text = text.replace("{refreshed_history}", job("refresh_history_from_extracts"))
+    text = text.replace("{weekly_fact}", job("weekly_fact"))
     week_cols = ",\n       ".join(
         f"CAST(max(b.v) FILTER (WHERE b.iso_week = {w}) AS DECIMAL(20,4)) AS w{w:02d}"
         for w in range(1, 27))

@@ -105,16 +105,19 @@ def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_weekly_load(spark: SparkSession, root: str, out: str, countries=None,
-                    weeks=None) -> dict[str, str]:
+                    weeks=None, catalogue: DataFrame | None = None) -> dict[str, str]:
     """Load the chosen countries and ISO weeks and publish every output.
 
     Writes, under ``out``: ``fact`` partitioned by country and week
     (``time_id``), ``rejects`` (the quarantine) partitioned by country and
     extract week (``period``), and the run's ``reconcile_totals``, ``null_profile`` and
     ``unknown_barcodes`` reports.  Re-running a week replaces that
-    week, even if nothing is left of it, and no other.  Returns the output paths.
+    week, even if nothing is left of it, and no other.  ``catalogue`` replaces
+    the vendor's store list.  Returns the output paths.
     """
     inp = weekly_inputs(spark, root, countries, weeks)
+    if catalogue is not None:
+        inp.catalogue = catalogue
     inp.sales = current_sales(spark, root, countries, weeks, ["period"])
     chosen = stock.stock_as_of(inp.sales, inp.stock)
     lines = weekly.weekly_lines(inp.sales, chosen)

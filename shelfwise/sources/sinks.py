@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from .paths import read_stored
 
 LATIN1 = "ISO-8859-1"
 
@@ -39,12 +40,12 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
 
 
 def _empty_others(df: DataFrame, path: str, partition_by: Sequence[str], replaces: DataFrame) -> None:
-    try:
-        stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    except AnalysisException:  # nothing was ever written
+    stored = read_stored(df.sparkSession, path, df.schema)
+    if stored is None:
         return
     # Both lists have one row per partition.
-    listed = set(stored.join(replaces, replaces.columns, "left_semi").select(*partition_by).distinct().collect())
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"r.{k}")) for k in replaces.columns]
+    listed = set(stored.alias("s").join(replaces.alias("r"), same, "left_semi").select(*partition_by).distinct().collect())
     gone = listed - set(df.select(*partition_by).distinct().collect()) if listed else ()
     fields = [f for f in df.schema.fields if f.name not in partition_by]
     for row in gone:

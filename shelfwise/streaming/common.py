@@ -7,10 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..session import ensure_checkpoint_dir
 from ..sources.extracts import current_files
+from ..sources.paths import is_folder, read_stored
 from ..sources.sinks import publish
 from ..tables import DECLARED, table_path
 
@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -38,14 +38,6 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "streams", job, uuid.uuid4().hex)
 
 
-def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 FILE_KEYS = ["country", "period", "file_name"]
 
 
@@ -68,7 +60,7 @@ def replace_current(batch: DataFrame, epoch: int, state: str, contribution) -> l
     contribution(batch).select("*", part).repartitionByRange("period", "country") \
         .sortWithinPartitions("period", "country").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(os.path.join(state, "rows"))
-    files = read_or_none(batch.sparkSession, os.path.join(state, "files"), FILE_STATE_SCHEMA)
+    files = read_stored(batch.sparkSession, os.path.join(state, "files"), FILE_STATE_SCHEMA)
     if files is None:
         return []
     return (files.where(F.col("part") == epoch).select(*FILE_KEYS)
@@ -81,8 +73,8 @@ FILE_STATE_SCHEMA = "country string, period string, file_name string, landed_at
 def current_rows(spark: SparkSession, state: str, schema, periods: list[str] | None = None) -> DataFrame:
     """What ``replace_current`` keeps of the current files, for all periods or some."""
     none = spark.createDataFrame([], schema)
-    kept = read_or_none(spark, os.path.join(state, "rows"), none.schema)
-    files = read_or_none(spark, os.path.join(state, "files"), FILE_STATE_SCHEMA)
+    kept = read_stored(spark, os.path.join(state, "rows"), none.schema)
+    files = read_stored(spark, os.path.join(state, "files"), FILE_STATE_SCHEMA)
     if kept is None or files is None:
         return none
     if periods is not None:

@@ -23,7 +23,7 @@ from ..plans import weekly as weekly_plan
 from ..plans.restatement import rebuild_weeks
 from ..sources.sinks import publish
 from ..tables import MEASURE, read_table
-from .common import current_rows, new_state_dir, read_or_none, replace_current, run_available, stream_table
+from .common import current_rows, new_state_dir, read_stored, replace_current, run_available, stream_table
 
 
 # --- weekly sales per store and barcode ------------------------------------
@@ -223,12 +223,12 @@ def run_stream_redelivery_merge(spark: SparkSession, history: DataFrame, batches
     """
     received, merged = os.path.join(state, "received"), os.path.join(state, "merge", "history")
     schema = restate.collapse(history, restate.WAREHOUSE_SPEC).schema
-    if read_or_none(spark, merged) is None:
+    if read_stored(spark, merged) is None:
         publish(restate.collapse(history, restate.WAREHOUSE_SPEC), merged, ["time_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         publish(batch.withColumn("part", F.lit(epoch).cast("long")), received, ["time_id", "part"])
-        known = read_or_none(spark, received, batches.schema)
+        known = read_stored(spark, received, batches.schema)
         if known is not None:
             rebuild_weeks(history, known, batch, merged, os.path.join(state, "staging", str(epoch)))
     run_available(batches.writeStream.foreachBatch(handle), os.path.join(state, "checkpoint"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.plans import analytics, extracts, ingest, registration, restatement, stores, weekly
+from shelfwise.plans import analytics, extracts, ingest, registration, reporting, restatement, stores, weekly
 from shelfwise.plans.sql_common import reference_sql
 from shelfwise.streaming import jobs as streams
 
@@ -44,6 +44,10 @@ JOBS = {
     "redelivery_impact": restatement.redelivery_impact,
     "viewer_weekly_totals": restatement.viewer_weekly_totals,
     "refresh_history_from_extracts": restatement.refresh_history_from_extracts,
+    "stale_history_weeks": restatement.stale_history_weeks,
+    "stock_chain_date_report": extracts.stock_chain_date_report,
+    "build_reporting_table": reporting.build_reporting_table,
+    "store_sales_share_by_client_group": reporting.store_sales_share_by_client_group,
     "audit_stores": stores.audit_stores,
     "unknown_sub_chains": stores.unknown_sub_chains,
     "onboarding_form": stores.onboarding_form,

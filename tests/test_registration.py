@@ -6,7 +6,7 @@ All stores are made up.
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import registration
+from shelfwise.operators import registration, stores
 from shelfwise.plans import registration as job
 from shelfwise.tables import table_path
 
@@ -101,7 +101,8 @@ def test_a_new_store_goes_on_from_the_last_id(spark, root, tmp_dir):
 
 
 def test_row_order_does_not_matter(spark, sf0001):
-    tables = [spark.read.parquet(table_path(sf0001, t)) for t in ("store_catalogue", "chain_catalogue", "store_master")]
-    forms = [registration.stores_to_register(tables[0].orderBy(order), *tables[1:]).collect()
+    catalogue, *masters = [spark.read.parquet(table_path(sf0001, t))
+                           for t in ("store_catalogue", "chain_catalogue", "store_master")]
+    forms = [sorted(registration.stores_to_register(stores.audit_details(catalogue.orderBy(order), *masters)).collect())
              for order in (F.asc("sheet_row"), F.desc("sheet_row"))]
-    assert sorted(forms[0]) == sorted(forms[1])
+    assert forms[0] == forms[1]
