@@ -33,7 +33,7 @@ CLASSES, OWN, SLOTS = 64, 24, 1 << 14
 OUTPUTS, NAMED = 32, 16  # of a class; the first ones are those of its most frequent words
 EVENTS = 30.0  # a weight moves slowly until its context was seen about so often
 FREQUENT = 1 << 20
-PART = 1 << 18
+PART = 1 << 15  # bytes of text at a time, whose tables fit a processor's cache
 SHARE_TEXTS, TASK_TOKENS = 3000, 1 << 18  # least texts of a training step, tokens of a task
 _END = np.uint64(0x5E17B3D1A2C4E6F9)
 
@@ -59,21 +59,25 @@ def _tokens(texts: pa.Array) -> Tokens:
     return Tokens(np.insert(w.hashes(), at, _END), np.insert(ending, at, 0), np.insert(w.doc, at, np.arange(n)))
 
 
-def _softmax(start: np.ndarray, weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    v = start + weights[slots[0]]
+def _odds(start: np.ndarray, weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """What each choice weighs in every token's context, not yet divided by the
+    sum of the choices."""
+    v = np.take(weights, slots[0], axis=0)
     for s in slots[1:]:
-        v += weights[s]
-    v -= v.max(axis=1, keepdims=True)
-    np.exp(v, out=v)
-    v /= v.sum(axis=1, keepdims=True)
-    return v
+        v += np.take(weights, s, axis=0)
+    v += start
+    return np.exp(v, out=v)
+
+
+def _sums(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(odds.shape[1], odds.dtype)
 
 
 def _add_errors(table: np.ndarray, slots: np.ndarray, error: np.ndarray) -> None:
+    width = error.shape[1]
+    flat, error = table.reshape(-1), error.reshape(-1)
     for s in slots:
-        order = np.argsort(s, kind="stable")
-        slot, first = np.unique(s[order], return_index=True)
-        table[slot] += np.add.reduceat(error[order], first, axis=0)
+        np.add.at(flat, (s[:, None] * width + np.arange(width)).reshape(-1), error)
 
 
 class WordModel(NamedTuple):
@@ -104,17 +108,17 @@ class WordModel(NamedTuple):
 
     def chances(self, t: Tokens, cell: np.ndarray):
         """For the classes, then for the outputs of those classes that have
-        several: the tokens, their feature slots, the probability of everything
-        that could stand there, and what does."""
+        several: the tokens, their feature slots, the odds of everything that
+        could stand there, and what does."""
         kind, output = np.divmod(cell, OUTPUTS)
         contexts, mask = self.contexts(t, kind), np.uint64(SLOTS - 1)
         slots = (contexts & mask).astype(np.int64)
-        yield np.arange(len(kind)), slots, _softmax(self.starts[0], self.weights[0], slots), kind
+        yield np.arange(len(kind)), slots, _odds(self.starts[0], self.weights[0], slots), kind
         at = np.flatnonzero(kind >= OWN)
         if len(at):
             kind = kind[at]
             slots = (mix(contexts[:, at] + kind.astype(np.uint64)) & mask).astype(np.int64)
-            yield at, slots, _softmax(self.starts[1][kind], self.weights[1], slots), output[at]
+            yield at, slots, _odds(np.take(self.starts[1], kind, axis=0), self.weights[1], slots), output[at]
 
 
 def _train(texts: DataFrame, model: WordModel, shares: int, tasks: int, steps: int, rate: float = 0.7) -> WordModel:
@@ -134,6 +138,7 @@ def _train(texts: DataFrame, model: WordModel, shares: int, tasks: int, steps: i
                 for part in chunks(batch, "text", PART):
                     t = _tokens(part.column(0))
                     for table, (_, slots, error, true) in zip(tables, model.chances(t, model.cells(t))):
+                        error /= _sums(error)[:, None]
                         error[np.arange(len(true)), true] -= 1
                         _add_errors(table, slots, error)
             return total
@@ -143,7 +148,8 @@ def _train(texts: DataFrame, model: WordModel, shares: int, tasks: int, steps: i
         for w, p, g in zip(model.weights, past, np.split(total, [SLOTS * CLASSES])):
             g = g.reshape(SLOTS, -1)
             p += g * g
-            weights.append(w - rate * g / np.sqrt(p))
+            # Bounded weights keep every exponential finite.
+            weights.append(np.clip(w - rate * g / np.sqrt(p), -20, 20))
         model = model._replace(weights=tuple(weights))
     return model
 
@@ -224,8 +230,9 @@ def score_texts(docs: DataFrame, learn: str = "true", steps: int = 12) -> DataFr
                 n_docs, t = part.num_rows, _tokens(part.column(1))
                 cell = model.cells(t)
                 chance = np.bincount(t.doc, -model.size[cell], n_docs)
-                for which, _, p, true in model.chances(t, cell):
-                    chance += np.bincount(t.doc[which], np.log10(p[np.arange(len(true)), true]), n_docs)
+                for which, _, odds, true in model.chances(t, cell):
+                    p = odds[np.arange(len(true)), true] / _sums(odds)
+                    chance += np.bincount(t.doc[which], np.log10(p), n_docs)
                 at = np.minimum(np.searchsorted(model.word, t.word), max(len(model.word) - 1, 0))
                 known = model.word[at] == t.word if len(model.word) else np.zeros(len(at), bool)
                 logs = np.bincount(t.doc[known], np.log10(model.count[at[known]] + 1), n_docs)
