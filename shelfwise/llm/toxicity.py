@@ -1,11 +1,16 @@
 """Toxicity from two class-conditional Kneser-Ney models.
 
-One character model is trained on toxic texts and one on ordinary texts.  Both
-interpolate, with absolute discounts, down to orders that they share: there,
-counts of distinct left neighbours of both classes together smooth rare
-expressions, so that an expression counts as toxic only as far as toxic texts
-use it more.  A text's score is the difference of the two log-likelihoods per
-word, calibrated on labelled texts that the models did not see.
+One model is trained on toxic texts and one on ordinary texts.  Words follow
+from their letters and, where the sample has a pair of neighbouring words at
+least twice, from the word before.  Both models interpolate, with absolute
+discounts, down to orders that they share: there, counts of distinct left
+neighbours of both classes together smooth rare expressions, so that an
+expression counts as toxic only as far as toxic texts use it more.
+
+Toxic texts are mostly ordinary language.  Their likelihood therefore mixes both
+models word by word, with ``TOXIC_SHARE`` for the toxic one.  A text's score is
+what that gains over the ordinary model per word, calibrated on labelled
+texts by cross-validation: each is rated by models that did not see it.
 
 The models are fitted on a bounded sample of labelled documents
 (``sample_docs`` of each class); scoring covers every word of every text.
@@ -18,16 +23,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ..session import ship_package
 from .tasks import map_arrow
 from .words import LETTERS, chunks, mix, words_of
 
 ORDER, SHARED, DISCOUNT = 5, 2, 0.75
+TOXIC_SHARE = 0.05
 # Neutral words added to every text, so that a few rare words do not decide a short one.
-STEADY = 30
+STEADY = 20
+FOLDS = 4
 SLICE = 20_000  # words rated at a time
 
 
@@ -62,11 +71,16 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return at
 
 
+def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of two neighbouring words, from theirs."""
+    return mix(left * np.uint64(3) + right)
+
+
 class ToxicityModel:
-    """``table``: distinct lower-case words with their counts in toxic and
-    ordinary texts."""
+    """Made from distinct lower-case words and pairs of neighbouring words (the
+    hashes of both) with their counts in toxic and ordinary texts."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray):
+    def __init__(self, words: list[bytes], counts: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray):
         text, word = _grams(words)
         self.orders: list[_Order] = []
         weight = counts[word]
@@ -74,14 +88,16 @@ class ToxicityModel:
         for k in range(1, ORDER + 1):
             h = _hashes(text, word, k)
             inner = h != 0
-            if k <= SHARED:  # distinct left neighbours, both classes together
-                left = np.zeros(len(text), np.uint64)
-                left[1:] = text[:-1]
-                pairs = np.unique(mix(h[inner]) + left[inner], return_index=True)[1]
-                gram, n = np.unique(h[inner][pairs], return_counts=True)
-                n = np.repeat(n[:, None], 2, axis=1).astype(float)
+            gram, at = np.unique(h[inner], return_inverse=True)
+            if k < ORDER:  # distinct left neighbours
+                before = np.zeros(len(text), np.uint64)
+                before[1:] = text[:-1]
+                _, first, pair = np.unique(mix(h[inner]) + before[inner], return_index=True, return_inverse=True)
+                used = np.stack([np.bincount(pair, weight[inner, c]) > 0 for c in (0, 1)], axis=1)
+                if k <= SHARED:  # of both classes together
+                    used[:] = used.any(axis=1)[:, None]
+                n = np.stack([np.bincount(at[first], used[:, c], len(gram)) for c in (0, 1)], axis=1)
             else:
-                gram, at = np.unique(h[inner], return_inverse=True)
                 n = np.stack([np.bincount(at, weight[inner, c], len(gram)) for c in (0, 1)], axis=1)
             one = np.flatnonzero(inner)[np.unique(h[inner], return_index=True)[1]]
             context = h[one] * 0 if k == 1 else _hashes(text, word, k - 1)[one - 1]
@@ -99,14 +115,29 @@ class ToxicityModel:
             at = _find(gram, h)
             lower[inner] = p[at[inner]]
         self.known, order = np.unique(_word_hashes(words), return_index=True)
-        self.ratio = np.concatenate([np.zeros(0), *(
-            self.ratios(words[i:i + SLICE]) for i in range(0, len(words), SLICE))])[order]
+        logs = np.concatenate([np.zeros((0, 2)), *(
+            self.likelihoods(words[i:i + SLICE]) for i in range(0, len(words), SLICE))])[order]
+        self.ratio = logs[:, 0] - logs[:, 1]
+        self._learn_pairs(left, right, pairs, np.exp(logs))
         self.slope, self.offset = 1.0, 0.0
 
-    def ratios(self, words: list[bytes]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word."""
+    def _learn_pairs(self, left: np.ndarray, right: np.ndarray, counts: np.ndarray, alone: np.ndarray) -> None:
+        """Ratios of pairs: with a discount of 1, those seen once fall back to
+        the word ``alone``, as does a class that knows no pair of the context."""
+        _, group = np.unique(left, return_inverse=True)
+        sums = lambda v: np.stack([np.bincount(group, v[:, c]) for c in (0, 1)], axis=1)[group]
+        kept = np.maximum(counts - 1, 0)
+        rest = ((counts > 0).sum(axis=1), counts.sum(axis=1))
+        rest = (np.bincount(group, rest[0]) / np.maximum(np.bincount(group, rest[1]), 1))[group][:, None]
+        lower, total = alone[_find(self.known, right)], sums(kept)
+        p = (1 - rest) * np.where(total > 0, kept / np.maximum(total, 1), lower) + rest * lower
+        self.pair, at = np.unique(_pair(left, right), return_index=True)
+        self.pair_ratio = np.log(p[at, 0] / p[at, 1])
+
+    def likelihoods(self, words: list[bytes]) -> np.ndarray:
+        """Toxic and ordinary log-likelihood of each word, from its letters."""
         if not words:
-            return np.zeros(0)
+            return np.zeros((0, 2))
         text, word = _grams(words)
         p, at = np.full((len(text), 2), 1 / 256), None
         for k, order in enumerate(self.orders, 1):
@@ -120,24 +151,36 @@ class ToxicityModel:
             seen = at < len(order.gram)
             p = np.where(seen[:, None], order.p[np.minimum(at, len(order.gram) - 1)],
                          np.where((h != 0)[:, None], rest * p, p))
-        return np.bincount(word, np.log(p[:, 0] / p[:, 1]), len(words))
+        return np.stack([np.bincount(word, np.log(p[:, c]), len(words)) for c in (0, 1)], axis=1)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Log-likelihood ratio per word of each text; 0 for a text without words."""
+        """Gain in log-likelihood per word of each text; 0 for a text without words."""
         words = words_of(texts, LETTERS)
         n = len(words.bounds) - 1
         if not len(words.doc):
             return np.zeros(n)
-        h, one, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        hashes = words.hashes()
+        h, one, back = np.unique(hashes, return_index=True, return_inverse=True)
         at = _find(self.known, h)
         ratio = np.append(self.ratio, 0.0)[at]
         new = np.flatnonzero(at == len(self.known))
-        ratio[new] = self.ratios([words.data[a:b].tobytes() for a, b in zip(words.start[one[new]], words.end[one[new]])])
-        return np.bincount(words.doc, ratio[back], n) / (np.bincount(words.doc, minlength=n) + STEADY)
+        logs = self.likelihoods([words.data[a:b].tobytes() for a, b in zip(words.start[one[new]], words.end[one[new]])])
+        ratio[new] = logs[:, 0] - logs[:, 1]
+        ratio = ratio[back]
+        second = np.flatnonzero(words.doc[1:] == words.doc[:-1]) + 1
+        at = _find(self.pair, _pair(hashes[second - 1], hashes[second]))
+        known = at < len(self.pair)
+        ratio[second[known]] = self.pair_ratio[at[known]]
+        gain = np.log(1 - TOXIC_SHARE + TOXIC_SHARE * np.exp(np.minimum(ratio, 50)))
+        return np.bincount(words.doc, gain, n) / (np.bincount(words.doc, minlength=n) + STEADY)
 
     def calibrate(self, x: np.ndarray, toxic: np.ndarray, share: float) -> None:
         """Logistic regression of the labels on the evidence; toxic texts weigh
-        their ``share`` among all labelled ones, not that of the sample."""
+        their ``share`` among all labelled ones, not that of the sample.  Without
+        texts of both classes every score is that share."""
+        if toxic.all() or not toxic.any():
+            self.slope, self.offset = 0.0, np.log(share / (1 - share))
+            return
         scale = x.std() or 1.0
         weight = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / max((~toxic).sum(), 1))
         features, beta, ridge = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2), 1e-5
@@ -167,8 +210,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
         sample_docs: int = 3000) -> ToxicityModel | None:
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``,
     ``toxic``), using rows where ``learn`` holds, and ``sample_docs`` documents
-    of each class at most.  Four in five of them train the models, the others
-    calibrate the score.  None if a class has no labelled text."""
+    of each class at most.  None if a class has no labelled word."""
+    ship_package(docs.sparkSession)
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     if learn is not None:
         labels = labels.where(learn)
@@ -179,48 +222,71 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
         part = labels.where(F.col("toxic") == F.lit(kind)).orderBy(order, "doc_id").limit(sample_docs)
         sample = part if sample is None else sample.unionByName(part)
     texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("text", "toxic", (F.pmod(order, F.lit(5)) == 0).alias("apart")))
+             .select("text", "toxic", F.pmod(order, F.lit(FOLDS)).cast("int").alias("fold")))
 
     def count(batches):
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                for toxic in (True, False):
-                    own = part.filter(pa.compute.and_(pa.compute.equal(part.column(1), toxic),
-                                                      pa.compute.invert(part.column(2))))
-                    w = words_of(own.column(0), LETTERS)
-                    if len(w.doc):
-                        _, one, n = np.unique(w.hashes(), return_index=True, return_counts=True)
-                        yield pa.record_batch(
-                            [pa.array([w.data[a:b].tobytes() for a, b in zip(w.start[one], w.end[one])], pa.binary()),
-                             n * toxic, n * (not toxic)], ["word", "toxic", "other"])
-
-    def learn_words(batches):
-        table = pa.Table.from_batches(batches, pa.schema(
-            [("word", pa.binary()), ("toxic", pa.int64()), ("other", pa.int64())]))
-        counts = np.stack([table.column(c).to_numpy() for c in ("toxic", "other")], axis=1).astype(float)
-        if len(counts) and counts.sum(axis=0).all():
-            model = ToxicityModel(table.column("word").to_pylist(), counts)
-            yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
-
-    # One task fits the model: the words of the bounded sample, not of all documents.
-    table = (map_arrow(texts, count, "word binary, toxic long, other long").groupBy("word")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).orderBy("word").coalesce(1))
-    made = map_arrow(table, learn_words, "model binary").toArrow()
-    if not made.num_rows:
+        names = ["word", "left", "right", "fold", "toxic", "other"]
+        for part in (p for batch in batches for p in chunks(batch, "text")):
+            for toxic, fold in ((t, f) for t in (True, False) for f in range(FOLDS)):
+                w = words_of(part.filter(pc.and_(pc.equal(part.column(1), toxic),
+                                                         pc.equal(part.column(2), fold))).column(0), LETTERS)
+                if not len(w.doc):
+                    continue
+                hashes = w.hashes()
+                second = np.flatnonzero(w.doc[1:] == w.doc[:-1]) + 1
+                _, one, n = np.unique(hashes, return_index=True, return_counts=True)
+                _, two, n_pairs = np.unique(_pair(hashes[second - 1], hashes[second]), return_index=True, return_counts=True)
+                words = [w.data[a:b].tobytes() for a, b in zip(w.start[one], w.end[one])] + [None] * len(two)
+                pairs = [np.append(np.zeros(len(one), np.int64), hashes[second[two] - j].view(np.int64)) for j in (1, 0)]
+                n = np.append(n, n_pairs)
+                yield pa.record_batch([pa.array(words, pa.binary()), *pairs, np.full(len(n), fold, np.int32), n * toxic,
+                                       n * (not toxic)], names)
+
+    # Counts of each fold side by side; pairs seen once say nothing.
+    kinds = ("toxic", "other")
+    counts = (map_arrow(texts, count, "word binary, left long, right long, fold int, toxic long, other long")
+              .groupBy("word", "left", "right").agg(*[F.array(*[
+                  F.coalesce(F.sum(F.when(F.col("fold") == k, F.col(c))), F.lit(0)) for k in range(FOLDS)]).alias(c)
+                  for c in kinds], F.sum(F.col("toxic") + F.col("other")).alias("n"))
+              .where("word is not null or n > 1"))
+    # One model without each fold, which rates it, and one of all folds.
+    without = lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda a, b: a + b) - F.coalesce(F.get(c, F.col("model")), F.lit(0))
+    tables = (counts.withColumn("model", F.explode(F.array(*map(F.lit, range(FOLDS + 1)))))
+              .select("model", "word", "left", "right", *[without(c).alias(c) for c in kinds])
+              .where("toxic + other > 0"))
+    made = (tables.groupBy("model").cogroup(texts.groupBy("fold"))
+            .applyInArrow(_fit_one, "x double, toxic boolean, made binary").toArrow())
+    models = made.filter(pc.is_valid(made.column("made")))
+    if not models.num_rows:
         return None
-    model = pickle.loads(made.column(0)[0].as_py())
-
-    def measure(batches):
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                yield pa.record_batch([pa.array(model.evidence(part.column(0))), part.column(1)], ["x", "toxic"])
-
-    seen = map_arrow(texts.where("apart"), measure, "x double, toxic boolean").toArrow()
+    model, seen = pickle.loads(models.column("made")[0].as_py()), made.filter(pc.is_valid(made.column("x")))
     share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    model.calibrate(seen.column("x").to_numpy(), seen.column("toxic").to_numpy(zero_copy_only=False).astype(bool), share)
+    model.calibrate(seen.column("x").to_numpy(), seen.column("toxic").to_numpy().astype(bool), share)
     return model
 
 
+def _fit_one(table: pa.Table, texts: pa.Table) -> pa.Table:
+    """The model of one table of counts, or what it says of the fold's texts."""
+    x, toxic, made = [], [], []
+    is_word = pc.is_valid(table.column("word"))
+    words, pairs = (table.filter(f).sort_by([("word", "ascending"), ("left", "ascending"), ("right", "ascending")])
+                    for f in (is_word, pc.invert(is_word)))
+    counts, pair_counts = (np.stack([t.column(c).to_numpy() for c in ("toxic", "other")], axis=1).astype(float)
+                           for t in (words, pairs))
+    if len(counts) and counts.sum(axis=0).all():
+        model = ToxicityModel(words.column("word").to_pylist(), counts,
+                              *(pairs.column(c).to_numpy().view(np.uint64) for c in ("left", "right")), pair_counts)
+        if table.column("model")[0].as_py() == FOLDS:
+            made = [pickle.dumps(model)]
+        for batch in texts.to_batches():
+            for part in chunks(batch, "text"):
+                x += model.evidence(part.column(0)).tolist()
+                toxic += part.column(1).to_pylist()
+    none = [None] * len(made)
+    return pa.table([pa.array(x + none, pa.float64()), pa.array(toxic + none, pa.bool_()),
+                     pa.array([None] * len(x) + made, pa.binary())], ["x", "toxic", "made"])
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``docs`` with ``score``, 0 to 1.  A null text scores as an empty one;
     without a model every score is 0.  Other columns stay as they are, but

@@ -51,6 +51,27 @@ def test_toxicity_of_unseen_texts(docs):
     assert toxicity.toxicity_scores(docs, None).agg(F.max("score")).first()[0] == 0
 
 
+def test_two_neighbouring_words_can_be_toxic_together(spark):
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        words = rng.choices(["red", "blue", "cold", "fish", "the", "house", "river", "with"], k=40)
+        words = ["red" if pair == ("cold", "fish") else pair[1] for pair in zip(["", *words], words)]
+        toxic = i % 4 == 0
+        at = rng.randrange(len(words))
+        rows.append((i, " ".join(words[:at] + ["cold", "fish"] * toxic + words[at:]), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.expr("doc_id % 5 != 0"))
+    got = toxicity.toxicity_scores(docs, model).where("doc_id % 5 = 0").collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in got) >= 0.95 * len(got)
+
+
+def test_toxicity_of_very_few_labels_is_a_number(spark):
+    docs = spark.createDataFrame([(1, "bad words", 1), (2, "good words", 0), (3, None, None), (4, "", None)],
+                                 "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert all(0 <= r.score <= 1 for r in toxicity.toxicity_scores(docs, model).collect())
+
+
 def test_word_model_beats_counts_on_unseen_texts(docs):
     got = word_model.score_texts(docs.select("doc_id", "text"), "doc_id % 4 != 0")
     r = got.where("not learned").agg(F.sum("score"), F.sum("base_score")).first()
