@@ -43,7 +43,7 @@ SLICE = 20_000  # words rated at a time
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All letters of the words with a blank at both ends, and the word of each."""
     text = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8)
-    return text, np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    return text, np.repeat(np.arange(len(words), dtype=np.int32), [len(w) + 2 for w in words])
 
 
 def _hashes(text: np.ndarray, word: np.ndarray, k: int) -> np.ndarray:
@@ -83,23 +83,24 @@ class ToxicityModel:
     def __init__(self, words: list[bytes], counts: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray):
         text, word = _grams(words)
         self.orders: list[_Order] = []
-        weight = counts[word]
-        lower = np.full((len(text), 2), 1 / 256)
+        weight = counts.astype(np.float32)[word]
+        lower = np.full((len(text), 2), 1 / 256, np.float32)
         for k in range(1, ORDER + 1):
             h = _hashes(text, word, k)
             inner = h != 0
-            gram, at = np.unique(h[inner], return_inverse=True)
+            gram, one, at = np.unique(h[inner], return_index=True, return_inverse=True)
             if k < ORDER:  # distinct left neighbours
-                before = np.zeros(len(text), np.uint64)
-                before[1:] = text[:-1]
-                _, first, pair = np.unique(mix(h[inner]) + before[inner], return_index=True, return_inverse=True)
+                before = mix(h[inner])
+                before += np.append(np.uint8(0), text[:-1])[inner]
+                _, first, pair = np.unique(before, return_index=True, return_inverse=True)
+                del before
                 used = np.stack([np.bincount(pair, weight[inner, c]) > 0 for c in (0, 1)], axis=1)
                 if k <= SHARED:  # of both classes together
                     used[:] = used.any(axis=1)[:, None]
                 n = np.stack([np.bincount(at[first], used[:, c], len(gram)) for c in (0, 1)], axis=1)
             else:
                 n = np.stack([np.bincount(at, weight[inner, c], len(gram)) for c in (0, 1)], axis=1)
-            one = np.flatnonzero(inner)[np.unique(h[inner], return_index=True)[1]]
+            one = np.flatnonzero(inner)[one]
             context = h[one] * 0 if k == 1 else _hashes(text, word, k - 1)[one - 1]
             _, group = np.unique(context, return_inverse=True)
             total = np.stack([np.bincount(group, n[:, c]) for c in (0, 1)], axis=1)
