@@ -19,6 +19,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ROUNDS = 8  # rounds of one job, between two checkpoints
 TASK_ROWS = 1_000_000
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# Names of more labels do not exist; of such a host only the last ones count.
+MOST_LABELS = 127
 
 
 def host_of(url: Column) -> Column:
@@ -32,9 +34,10 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _parents(host: Column) -> Column:
-    """The host itself and all domains above it."""
+def _parents(host: Column, most: int = MOST_LABELS) -> Column:
+    """The host itself and all domains above it, of ``most`` labels at most."""
     labels = F.split(host, r"\.")
+    labels = F.slice(labels, F.greatest(F.size(labels) - most + 1, F.lit(1)), most)
     return F.transform(F.sequence(F.lit(1), F.size(labels)),
                        lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels) - i + 1)))
 
@@ -45,7 +48,8 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     split = rules.select(
         F.regexp_extract("rule", "^([^/]*)", 1).alias("parent"), F.regexp_extract("rule", "^[^/]*(.*)", 1).alias("path"),
         "rule", "verdict")
-    return (hosts.select("host", F.explode(_parents(F.col("host"))).alias("parent")).join(split, "parent")
+    deepest = rules.agg(F.max(F.size(F.split(F.regexp_extract("rule", "^([^/]*)", 1), r"\.")))).first()[0]
+    return (hosts.select("host", F.explode(_parents(F.col("host"), deepest or 1)).alias("parent")).join(split, "parent")
             .groupBy("host").agg(F.sort_array(F.collect_list(
                 F.struct(F.length("rule").alias("size"), "path", "rule", "verdict")), asc=False).alias("rules")))
 

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _END = "\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _field(name: str) -> Column:
-    """A field's value in the column ``header``; null where it is missing."""
-    found = F.regexp_extract("header", rf"(?m)^{name}: ?([^\r\n]*)", 1)
+    """A field's value in the column ``header``; null where it is missing.  Only
+    line feeds part lines: a url may hold other characters that end one."""
+    found = F.regexp_extract("header", rf"(?md)^{name}: ?([^\r\n]*)", 1)
     return F.when(found != "", found)
 
 
@@ -41,12 +43,15 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Non
     rows = rows.join(last, "digest", "left")
     revisit = F.col("last").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("last"))
     page = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     lines = [
         F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), page("page_id")),
+        F.date_format(now, "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), page("last"))),
+        F.when(revisit, F.lit(f"WARC-Profile: {_SAME_PAYLOAD}")),
         F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.col("length").cast("string")), F.lit(_END)]
     rows.select("digest", F.concat_ws(_END, *lines).alias("header")) \

@@ -81,7 +81,8 @@ def test_word_model_beats_counts_on_unseen_texts(docs):
 
 def test_archive_gives_back_every_page(spark, tmp_dir):
     long_ = "é" * 700
-    rows = [(1, "http://a.org/1", long_), (2, "http://a.org/2", long_), (3, None, "short"), (4, "x", "short"), (5, "y", None)]
+    rows = [(1, "http://a.org/1", long_), (2, "http://a.org/2", long_), (3, None, "short"), (4, "x", "short"), (5, "y", None),
+            (6, "http://a.org/\u2028WARC-Refers-To: <urn:page:7>", "")]
     folder = os.path.join(tmp_dir, "archive")
     web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
     got = {r.page_id: r for r in web_archive.read_archive(spark, folder).collect()}
@@ -91,7 +92,8 @@ def test_archive_gives_back_every_page(spark, tmp_dir):
         assert got[i].payload_digest == hashlib.sha1(body).hexdigest()
         assert bytes(got[i].record).endswith(body + b"\r\n\r\n")
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
-        1: ("revisit", 2), **{i: ("response", None) for i in (2, 3, 4, 5)}}
+        1: ("revisit", 2), **{i: ("response", None) for i in (2, 3, 4, 5, 6)}}
+    assert all(b"\r\nWARC-Date: 2" in bytes(r.record) for r in got.values())
 
 
 def test_the_longest_rule_decides_and_links_carry_trust(spark):
@@ -108,6 +110,13 @@ def test_the_longest_rule_decides_and_links_carry_trust(spark):
                    5: ("bad.net", "/", "bad.net/", "block"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_hosts_of_very_many_labels(spark):
+    rules = spark.createDataFrame([("good.org/", "allow"), ("bad.net/", "block")], "rule string, verdict string")
+    pages = [(i, f"http://{'a.' * 20_000}{h}/", "") for i, h in enumerate(["good.org", "bad.net", "other.com"])]
+    got = hosts.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == {0: "allow", 1: "block", 2: "allow"}
+
+
 def test_mix_reaches_its_targets_and_agrees_with_a_rerun(docs):
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     again = {r.doc_id: r.copies for r in mixing.mix_sources(docs.repartition(7)).collect()}
