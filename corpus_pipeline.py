@@ -8,6 +8,7 @@ folder and reads it again, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,16 +18,33 @@ from shelfwise.llm import decontaminate, mixing, near_copies, repeated_lines, to
 from shelfwise.session import ensure_checkpoint_dir
 
 
+OWN = ("doc_id", "text", "source", "n_chars")
+
+
 def _key():
     return F.xxhash64("doc_id", "text")
 
 
+def keeps_columns(stage):
+    """The stage with all columns but its ``OWN`` out of its way, under names
+    that it does not use itself; they return under their own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in OWN else f"column {i}" for i, c in enumerate(docs.columns)]
+        done = stage(spark, docs.toDF(*names), folder)
+        more = [c for c in done.columns if c not in names]
+        return done.select(*[F.col(f"`{n}`").alias(c) for n, c in zip(names, docs.columns) if c not in more], *more)
+    return run_stage
+
+
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.toxicity_scores(docs, model).where("score < 0.5").select(docs.columns)
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one has.  A document that was
     nothing else goes; one that was empty before stays."""
@@ -37,6 +55,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
+@keeps_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id, and
     among equal ids or without any, that with the smallest hash.  Of rows that
@@ -51,6 +70,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
             .dropDuplicates(["_key", "_n"]).select(docs.columns))
 
 
+@keeps_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without ten consecutive words of a benchmark item, or all words
     of one that has five to nine.  Shorter items also occur by chance."""
@@ -59,9 +79,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(gone, _key() == F.col("_key"), "left_anti")
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with ``copies``, the number of times that the mix has them;
-    those that it leaves out are gone."""
+    those that it leaves out are gone.  A column ``copies`` that they had is replaced."""
     n = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     plan = (mixing.mix_sources(docs).where("copies > 0").select(F.col("key").alias("_key"), "copies")
             .withColumn("_n", n))
