@@ -14,10 +14,13 @@ generated per pair with ``sequence``, never by a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import date_to_time_id, time_id_to_date
+from ..tables import MEASURE, measure_sum
+from .joins import bounded_broadcast
+from .stores import FACT_CATALOGUE
 
 
 def weekly_series(history: DataFrame, as_of_time_id: int | None = None) -> DataFrame:
@@ -74,3 +77,66 @@ def forecast_weekly_units(history: DataFrame, horizon: int = 4, half_life: float
         F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * F.col("horizon")).alias("forecast_units"),
         F.col("history_weeks").cast("int"))
 
+
+
+def forecast_accuracy_by_chain(history: DataFrame, master: DataFrame, half_life: float = 8.0,
+                               least_weeks: int = 4) -> DataFrame:
+    """How well the level forecast would have done in every past week, per chain.
+
+    Each week with at least ``least_weeks`` earlier ones is held out in turn and
+    forecast for every pair that has a row before it.  One row per ``chain_id``
+    and ``time_id``: ``pairs``, ``actual_units``, ``forecast_units``, ``rmse`` over the
+    pairs, and ``naive_rmse`` of repeating the units of seven days earlier.
+
+    No forecast is computed pair by pair and week by week.  A pair's weighted
+    sum changes only in weeks in which it has a row; in between, its level
+    shrinks by a factor that all pairs of the same first week share.  So the
+    changes of the sums and of their squares are added up per chain and first
+    week, and the few rows of a held-out week correct the squared errors.
+    """
+    q = 0.5 ** (1.0 / half_life)
+    chains = (master.where((F.col("catalogue") == FACT_CATALOGUE) & F.col("store_id").isNotNull())
+              .groupBy("store_id").agg(F.min("chain_id").alias("chain_id")))
+    sales = (history.groupBy("product_id", "store_id", "time_id").agg(measure_sum("sales_units").alias("units"))
+             .withColumn("week", F.floor(F.unix_date(time_id_to_date("time_id")) / 7).cast("long"))
+             .where("week is not null").withColumn("y", F.col("units").cast("double")))
+    # One row per week of the calendar, in order; weights count from the first.
+    calendar = [(r.week, r.time_id) for r in sales.select("week", "time_id").distinct().orderBy("week", "time_id").collect()]
+    start = calendar[0][0] if calendar else 0
+    held_out = [(t, w, calendar[i - 1][0]) for i, (w, t) in enumerate(calendar) if i >= least_weeks]
+    held_out = sales.sparkSession.createDataFrame(held_out, "time_id long, week long, known long")
+
+    pair = Window.partitionBy("product_id", "store_id").orderBy("week")
+    total = F.sum(F.col("y") * F.pow(F.lit(q), F.lit(start) - F.col("week"))).over(pair)
+    rows = (sales.withColumns({"after": F.greatest(F.lit(0.0), total), "first": F.first("week").over(pair)})
+            .withColumns({"before": F.coalesce(F.lag("after").over(pair), F.lit(0.0)),
+                          "last_y": F.coalesce(F.when(F.lag("week").over(pair) == F.col("week") - 1, F.lag("y").over(pair)),
+                                               F.lit(0.0))})
+            .join(bounded_broadcast(chains), "store_id", "left"))
+    new, zero = F.col("week") == F.col("first"), F.lit(0.0)
+    later = lambda c: F.sum(F.when(new, zero).otherwise(c))
+    sums = {"joined": F.sum(new.cast("double")), "moved": F.sum(F.col("after") - F.col("before")),
+            "moved_squares": F.sum(F.col("after") ** 2 - F.col("before") ** 2), "cross": later(F.col("before") * F.col("y")),
+            "squares": later(F.col("y") ** 2), "all_squares": F.sum(F.col("y") ** 2), "repeats": later(F.col("y") * F.col("last_y"))}
+    changes = rows.groupBy("chain_id", "first", "week").agg(
+        measure_sum(F.when(~new, F.col("units"))).alias("actual"), *[c.alias(n) for n, c in sums.items()]).checkpoint()
+    # Every later week of each group, also those without a row.
+    end = F.lit(calendar[-1][0] if calendar else 0)
+    weeks = (changes.select("chain_id", "first").distinct()
+             .select("chain_id", "first", F.explode(F.sequence("first", end)).alias("week"),
+                     F.lit(0).cast(MEASURE).alias("actual"), *[zero.alias(n) for n in sums]))
+    group = Window.partitionBy("chain_id", "first").orderBy("week")
+    so_far = lambda c: F.sum(c).over(group.rowsBetween(Window.unboundedPreceding, -1))
+    known = (changes.unionByName(weeks).groupBy("chain_id", "first", "week")
+             .agg(F.sum("actual").alias("actual"), *[F.sum(n).alias(n) for n in sums])
+             .withColumns({"pairs": so_far("joined"), "level": so_far("moved"), "level_squares": so_far("moved_squares"),
+                           "before_squares": F.lag("all_squares").over(group)})
+             .where("week > first").join(F.broadcast(held_out), "week"))
+    age = F.col("known") - F.col("first") + 1
+    factor = F.pow(F.lit(q), F.col("known") - F.lit(start)) * (1 - q) / (1 - F.pow(F.lit(q), age))
+    errors = F.col("level_squares") * factor ** 2 - 2 * F.col("cross") * factor + F.col("squares")
+    naive = F.col("before_squares") - 2 * F.col("repeats") + F.col("squares")
+    root = lambda c: F.sqrt(F.greatest(zero, F.sum(c)) / F.sum("pairs"))
+    return known.groupBy("chain_id", "time_id").agg(
+        F.sum("pairs").cast("long").alias("pairs"), F.sum("actual").cast(MEASURE).alias("actual_units"),
+        F.sum(F.col("level") * factor).alias("forecast_units"), root(errors).alias("rmse"), root(naive).alias("naive_rmse"))

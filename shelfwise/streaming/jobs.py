@@ -22,7 +22,7 @@ from ..operators.quality import LATE_AFTER_DAYS
 from ..plans import weekly as weekly_plan
 from ..plans.restatement import rebuild_weeks
 from ..sources.sinks import publish
-from ..tables import MEASURE, read_table
+from ..tables import MEASURE, STOCK_MEASURES, measure_sum, read_table
 from .common import current_rows, new_state_dir, read_stored, replace_current, run_available, stream_table
 
 
@@ -98,6 +98,39 @@ def stream_latest_stock(spark: SparkSession, root: str) -> DataFrame:
                                    new_state_dir(spark, "latest_stock"))
 
 
+# --- daily stock profile per chain --------------------------------------------
+
+def _profile_contribution(lines: DataFrame) -> DataFrame:
+    return (clean.clean_stock(lines, ["period", "file_name"])
+            .groupBy("country", "period", "file_name", "chain", "stock_date")
+            .agg(F.count(F.lit(1)).alias("lines"), *[F.sum(m).cast("decimal(30,4)").alias(m) for m in STOCK_MEASURES]))
+
+
+def run_stream_stock_profile(spark: SparkSession, source: DataFrame, state: str) -> DataFrame:
+    """Keep a daily profile of each chain's stock as stock files land.  A file
+    adds a few rows, one per chain and date; those of the file that it replaces
+    stop counting."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        replace_current(batch, epoch, state, _profile_contribution)
+    run_available(source.writeStream.foreachBatch(handle), os.path.join(state, "checkpoint"))
+    return stock_profile_view(spark, state)
+
+
+def stock_profile_view(spark: SparkSession, state: str) -> DataFrame:
+    """The kept profile: lines and summed stock per country, chain and snapshot
+    date.  ``operators.stock.snapshot_decisions`` takes it as ``profile``, so the
+    weekly look-back chooses its dates without reading the extracts."""
+    files = current_rows(
+        spark, state, "chain string, stock_date date, lines long, "
+        + "".join(f"{m} decimal(30,4), " for m in STOCK_MEASURES) + "country string, period string, file_name string")
+    return files.groupBy("country", "chain", "stock_date").agg(
+        F.sum("lines").alias("lines"), *[measure_sum(m, False).alias(m) for m in STOCK_MEASURES])
+
+
+def stream_stock_profile(spark: SparkSession, root: str) -> DataFrame:
+    return run_stream_stock_profile(spark, stream_table(spark, root, "stock_extract"), new_state_dir(spark, "stock_profile"))
+
+
 # --- lines and late lines per landing day -------------------------------------
 
 def _landing_counts(lines: DataFrame, kind: str) -> DataFrame:

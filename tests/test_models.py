@@ -63,6 +63,35 @@ def test_flat_forecast_is_the_smoothed_level(spark):
     assert all(math.isclose(v, float(mean), rel_tol=1e-6) for v in values)
 
 
+def test_accuracy_of_all_weeks_equals_forecasts_made_week_by_week(spark):
+    # Made-up sales: pairs start late, skip weeks and return more than they sell.
+    rnd, rows, weeks = random.Random(5), [], [0, 1, 2, 3, 4, 5, 7, 8]
+    for p in range(12):
+        for w in weeks[rnd.randint(0, 5):]:
+            if rnd.random() < 0.6:
+                rows.append((p, p % 3, _sunday(w), 1, *[Decimal(rnd.randint(-9, 20)) for _ in FACT_MEASURES]))
+    h = spark.createDataFrame(rows, HIST_SCHEMA)
+    master = spark.createDataFrame([("CAT", 0, 7), ("CAT", 0, 9), ("CAT", 1, 8), ("MAS", 2, 7)],
+                                   "catalogue string, store_id long, chain_id long")
+    got = {(r.chain_id, r.time_id): r for r in forecast.forecast_accuracy_by_chain(h, master).collect()}
+    sold = {(r[0], r[1], r[2]): float(r[4]) for r in rows}
+    days, expected = sorted({r[2] for r in rows}), {}
+    for i, day in enumerate(days[4:], 4):
+        for r in forecast.forecast_weekly_units(h, horizon=1, as_of_time_id=days[i - 1]).collect():
+            y = sold.get((r.product_id, r.store_id, day), 0.0)
+            last = (dt.datetime.strptime(str(day), "%Y%m%d") - dt.timedelta(7)).strftime("%Y%m%d")
+            naive = sold.get((r.product_id, r.store_id, int(last)), 0.0)
+            expected.setdefault(({0: 7, 1: 8}.get(r.store_id), day), []).append((y, r.forecast_units, naive))
+    assert got.keys() == expected.keys()
+    for key, v in expected.items():
+        r = got[key]
+        assert r.pairs == len(v) and math.isclose(float(r.actual_units), sum(y for y, _, _ in v), abs_tol=1e-6)
+        assert math.isclose(r.forecast_units, sum(f for _, f, _ in v), abs_tol=1e-6)
+        assert math.isclose(r.rmse, math.sqrt(sum((y - f) ** 2 for y, f, _ in v) / len(v)), abs_tol=1e-6)
+        assert math.isclose(r.naive_rmse, math.sqrt(sum((y - n) ** 2 for y, _, n in v) / len(v)), abs_tol=1e-6)
+    assert forecast.forecast_accuracy_by_chain(h.limit(0), master).isEmpty()
+
+
 def test_forecast_runs_on_the_published_fact(spark, sf0001):
     fc = models.forecast_weekly_units(spark, sf0001)
     assert fc.where(F.col("forecast_units") < 0).count() == 0

@@ -76,6 +76,7 @@ JOBS = {
 STREAMS = {
     "stream_weekly_sales": streams.stream_weekly_sales,
     "stream_latest_stock": streams.stream_latest_stock,
+    "stream_stock_profile": streams.stream_stock_profile,
     "stream_late_row_counts": streams.stream_late_row_counts,
 }
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import stock
 from shelfwise.plans import restatement, weekly
 from shelfwise.streaming import jobs
 from shelfwise.streaming.common import stream_table
@@ -85,3 +86,12 @@ def test_weekly_fact_after_a_stop_and_with_files_in_parts(spark, sf0001, tmp_dir
     rejects = spark.read.parquet(os.path.join(state, "rejects"))
     expected = weekly.weekly_fact_rejects(spark, sf0001)
     assert_same(rejects.select(*expected.columns).collect(), expected.collect())
+
+
+def test_a_folder_named_by_a_file_uri_is_streamed(spark, sf0001, tmp_dir):
+    read_table(spark, sf0001, "stock_extract").write.parquet(os.path.join(tmp_dir, "stock_extract.parquet"))
+    profile = jobs.stream_stock_profile(spark, "file:" + tmp_dir)
+    assert profile.count() > 0
+    sales, lines = weekly.current_sales(spark, sf0001), weekly.current_stock(spark, sf0001)
+    kept = stock.snapshot_decisions(sales, None, profile=profile)
+    assert_same(kept.collect(), stock.snapshot_decisions(sales, lines).collect())
