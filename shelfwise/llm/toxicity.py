@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ..session import ship_package
 from .tasks import map_arrow
 from .words import LETTERS, chunks, mix, words_of
 
@@ -154,6 +153,15 @@ class ToxicityModel:
                          np.where((h != 0)[:, None], rest * p, p))
         return np.stack([np.bincount(word, np.log(p[:, c]), len(words)) for c in (0, 1)], axis=1)
 
+    def only(self, words: list[bytes]) -> ToxicityModel:
+        """A small model that knows these words and all pairs, but no letters."""
+        small = object.__new__(ToxicityModel)
+        logs = np.concatenate([np.zeros((0, 2)), *(
+            self.likelihoods(words[i:i + SLICE]) for i in range(0, len(words), SLICE))])
+        small.known, order = np.unique(_word_hashes(words), return_index=True)
+        small.ratio, small.pair, small.pair_ratio = (logs[:, 0] - logs[:, 1])[order], self.pair, self.pair_ratio
+        return small
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Gain in log-likelihood per word of each text; 0 for a text without words."""
         words = words_of(texts, LETTERS)
@@ -204,7 +212,7 @@ class ToxicityModel:
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return words_of(pa.array([w.decode("utf-8", "replace") for w in words]), LETTERS).hashes()
+    return words_of(pa.array([w.decode("utf-8", "replace") for w in words], pa.string()), LETTERS).hashes()
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
@@ -212,7 +220,6 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``,
     ``toxic``), using rows where ``learn`` holds, and ``sample_docs`` documents
     of each class at most.  None if a class has no labelled word."""
-    ship_package(docs.sparkSession)
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     if learn is not None:
         labels = labels.where(learn)
@@ -250,42 +257,48 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
                   F.coalesce(F.sum(F.when(F.col("fold") == k, F.col(c))), F.lit(0)) for k in range(FOLDS)]).alias(c)
                   for c in kinds], F.sum(F.col("toxic") + F.col("other")).alias("n"))
               .where("word is not null or n > 1"))
-    # One model without each fold, which rates it, and one of all folds.
-    without = lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda a, b: a + b) - F.coalesce(F.get(c, F.col("model")), F.lit(0))
-    tables = (counts.withColumn("model", F.explode(F.array(*map(F.lit, range(FOLDS + 1)))))
-              .select("model", "word", "left", "right", *[without(c).alias(c) for c in kinds])
-              .where("toxic + other > 0"))
-    made = (tables.groupBy("model").cogroup(texts.groupBy("fold"))
-            .applyInArrow(_fit_one, "x double, toxic boolean, made binary").toArrow())
-    models = made.filter(pc.is_valid(made.column("made")))
-    if not models.num_rows:
+    # One task fits all models in turn: on the counts of a bounded sample.
+    made = map_arrow(counts.drop("n").coalesce(1), _fit_all, "fold int, made binary").toArrow()
+    models = {k: pickle.loads(m) for k, m in zip(*(made.column(c).to_pylist() for c in ("fold", "made")))}
+    model = models.pop(FOLDS, None)
+    if model is None:
         return None
-    model, seen = pickle.loads(models.column("made")[0].as_py()), made.filter(pc.is_valid(made.column("x")))
+
+    def measure(batches):
+        for part in (p for batch in batches for p in chunks(batch, "text")):
+            for fold, rater in models.items():
+                own = part.filter(pc.equal(part.column(2), fold))
+                yield pa.record_batch([pa.array(rater.evidence(own.column(0))), own.column(1)], ["x", "toxic"])
+
+    seen = map_arrow(texts, measure, "x double, toxic boolean").toArrow()
     share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     model.calibrate(seen.column("x").to_numpy(), seen.column("toxic").to_numpy().astype(bool), share)
     return model
 
 
-def _fit_one(table: pa.Table, texts: pa.Table) -> pa.Table:
-    """The model of one table of counts, or what it says of the fold's texts."""
-    x, toxic, made = [], [], []
+def _fit_all(batches):
+    """The model of all folds, and for each fold what a model of the others says
+    of its words; none where a class has no words."""
+    table = pa.Table.from_batches(batches)
     is_word = pc.is_valid(table.column("word"))
     words, pairs = (table.filter(f).sort_by([("word", "ascending"), ("left", "ascending"), ("right", "ascending")])
                     for f in (is_word, pc.invert(is_word)))
-    counts, pair_counts = (np.stack([t.column(c).to_numpy() for c in ("toxic", "other")], axis=1).astype(float)
-                           for t in (words, pairs))
-    if len(counts) and counts.sum(axis=0).all():
-        model = ToxicityModel(words.column("word").to_pylist(), counts,
-                              *(pairs.column(c).to_numpy().view(np.uint64) for c in ("left", "right")), pair_counts)
-        if table.column("model")[0].as_py() == FOLDS:
-            made = [pickle.dumps(model)]
-        for batch in texts.to_batches():
-            for part in chunks(batch, "text"):
-                x += model.evidence(part.column(0)).tolist()
-                toxic += part.column(1).to_pylist()
-    none = [None] * len(made)
-    return pa.table([pa.array(x + none, pa.float64()), pa.array(toxic + none, pa.bool_()),
-                     pa.array([None] * len(x) + made, pa.binary())], ["x", "toxic", "made"])
+    del table
+    # Rows, folds, classes.
+    counts, pair_counts = (np.stack([pc.list_flatten(t.column(c)).to_numpy().reshape(-1, FOLDS) for c in ("toxic", "other")],
+                                    axis=2).astype(np.float32) for t in (words, pairs))
+    words, left, right = np.array(words.column("word").to_pylist(), object), *(
+        pairs.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+    for fold in range(FOLDS + 1):
+        others = [k for k in range(FOLDS) if k != fold]
+        n, n_pairs = counts[:, others].sum(axis=1), pair_counts[:, others].sum(axis=1)
+        some, some_pairs = n.any(axis=1), n_pairs.any(axis=1)
+        if not n.sum(axis=0).all():
+            continue
+        model = ToxicityModel(words[some].tolist(), n[some], left[some_pairs], right[some_pairs], n_pairs[some_pairs])
+        if fold < FOLDS:
+            model = model.only(words[counts[:, fold].any(axis=1)].tolist())
+        yield pa.record_batch([pa.array([fold], pa.int32()), pa.array([pickle.dumps(model)], pa.binary())], ["fold", "made"])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
