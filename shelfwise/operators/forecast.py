@@ -33,10 +33,11 @@ def weekly_series(history: DataFrame, as_of_time_id: int | None = None) -> DataF
          .agg(F.coalesce(F.sum("sales_units"), F.lit(0)).cast("double").alias("y"))
          .withColumn("week", F.floor(F.unix_date(time_id_to_date("time_id")) / 7).cast("long")))
     # The last week of the data: one aggregate value, the forecast origin.
-    last = s.agg(F.max("week").alias("w1")).first().w1
+    first, last = s.agg(F.min("week"), F.max("week")).first()
     if last is None:
-        last = 0
-    pairs = s.groupBy("product_id", "store_id").agg(F.min("week").alias("first"))
+        first = last = 0
+    # Weeks before a pair's first sale count too: starting with a sale would overrate rare sellers.
+    pairs = s.select("product_id", "store_id").distinct().withColumn("first", F.lit(first).cast("long"))
     dense = pairs.select("product_id", "store_id", F.lit(last).cast("long").alias("w1"),
                          F.explode(F.sequence(F.col("first"), F.lit(last).cast("long"))).alias("week"))
     return (dense.join(s.select("product_id", "store_id", "week", "y"),
@@ -90,7 +91,7 @@ def forecast_accuracy_by_chain(history: DataFrame, master: DataFrame, half_life:
 
     No forecast is computed pair by pair and week by week.  A pair's weighted
     sum changes only in weeks in which it has a row; in between, its level
-    shrinks by a factor that all pairs of the same first week share.  So the
+    shrinks by a factor that all pairs share.  So the
     changes of the sums and of their squares are added up per chain and first
     week, and the few rows of a held-out week correct the squared errors.
     """
@@ -132,7 +133,7 @@ def forecast_accuracy_by_chain(history: DataFrame, master: DataFrame, half_life:
              .withColumns({"pairs": so_far("joined"), "level": so_far("moved"), "level_squares": so_far("moved_squares"),
                            "before_squares": F.lag("all_squares").over(group)})
              .where("week > first").join(F.broadcast(held_out), "week"))
-    age = F.col("known") - F.col("first") + 1
+    age = F.col("known") - F.lit(start) + 1
     factor = F.pow(F.lit(q), F.col("known") - F.lit(start)) * (1 - q) / (1 - F.pow(F.lit(q), age))
     errors = F.col("level_squares") * factor ** 2 - 2 * F.col("cross") * factor + F.col("squares")
     naive = F.col("before_squares") - 2 * F.col("repeats") + F.col("squares")
