@@ -153,13 +153,15 @@ class ToxicityModel:
                          np.where((h != 0)[:, None], rest * p, p))
         return np.stack([np.bincount(word, np.log(p[:, c]), len(words)) for c in (0, 1)], axis=1)
 
-    def only(self, words: list[bytes]) -> ToxicityModel:
-        """A small model that knows these words and all pairs, but no letters."""
+    def only(self, words: list[bytes], left: np.ndarray, right: np.ndarray) -> ToxicityModel:
+        """A small model that knows these words and pairs, but no letters."""
         small = object.__new__(ToxicityModel)
         logs = np.concatenate([np.zeros((0, 2)), *(
             self.likelihoods(words[i:i + SLICE]) for i in range(0, len(words), SLICE))])
         small.known, order = np.unique(_word_hashes(words), return_index=True)
-        small.ratio, small.pair, small.pair_ratio = (logs[:, 0] - logs[:, 1])[order], self.pair, self.pair_ratio
+        at = _find(self.pair, np.unique(_pair(left, right)))
+        at = at[at < len(self.pair)]
+        small.ratio, small.pair, small.pair_ratio = (logs[:, 0] - logs[:, 1])[order], self.pair[at], self.pair_ratio[at]
         return small
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
@@ -259,7 +261,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
               .where("word is not null or n > 1"))
     # One task fits all models in turn: on the counts of a bounded sample.
     made = map_arrow(counts.drop("n").coalesce(1), _fit_all, "fold int, made binary").toArrow()
-    models = {k: pickle.loads(m) for k, m in zip(*(made.column(c).to_pylist() for c in ("fold", "made")))}
+    models = {k.as_py(): pickle.loads(m.as_buffer()) for k, m in zip(made.column("fold"), made.column("made"))}
+    del made
     model = models.pop(FOLDS, None)
     if model is None:
         return None
@@ -297,7 +300,8 @@ def _fit_all(batches):
             continue
         model = ToxicityModel(words[some].tolist(), n[some], left[some_pairs], right[some_pairs], n_pairs[some_pairs])
         if fold < FOLDS:
-            model = model.only(words[counts[:, fold].any(axis=1)].tolist())
+            own = pair_counts[:, fold].any(axis=1)
+            model = model.only(words[counts[:, fold].any(axis=1)].tolist(), left[own], right[own])
         yield pa.record_batch([pa.array([fold], pa.int32()), pa.array([pickle.dumps(model)], pa.binary())], ["fold", "made"])
 
 
