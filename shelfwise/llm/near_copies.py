@@ -182,7 +182,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     shared = key_filter(
         map_arrow(docs, tokens, "token long, class long").groupBy("token")
-        .agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b"), "token")
+        .agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("token").checkpoint(), "token")
 
     def rows(batches):
         seen = set()

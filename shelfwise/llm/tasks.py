@@ -14,6 +14,7 @@ from ..session import ship_package
 
 FAN_IN = 32
 PROBES = 4
+KEY_BITS, MOST_BITS = 16, 1 << 30
 
 
 def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -52,10 +53,13 @@ def sum_vectors(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], np.ndarr
     return total
 
 
-def key_filter(df: DataFrame, column: str, bits: int = 1 << 27) -> np.ndarray:
-    """A Bloom filter of ``bits`` bits (a power of two) over a long column of
-    well-spread hashes.  Its size is fixed: more keys make it let more others
-    through, but a key it rejects is surely absent."""
+def key_filter(df: DataFrame, column: str) -> np.ndarray:
+    """A Bloom filter over a long column of well-spread hashes.  It has at least
+    ``KEY_BITS`` bits a row, up to ``MOST_BITS`` in all: beyond that, more keys make
+    it let more others through, but a key it rejects is surely absent.  ``df`` is
+    read twice, so it should be a table or a checkpoint."""
+    rows = df.where(F.col(column).isNotNull()).count()
+    bits = min(1 << max(KEY_BITS * rows, 1 << 16).bit_length(), MOST_BITS)
     key, mask = F.col(column), F.lit(bits - 1)
     step = F.shiftrightunsigned(key, 32).bitwiseOR(F.lit(1))
     slots = F.array(*[(key.bitwiseAND(mask) + step * j).bitwiseAND(mask) for j in range(PROBES)])
