@@ -5,7 +5,7 @@ import zipfile
 
 import pytest
 
-from shelfwise.sources.archives import scan_zipped_csv
+from shelfwise.sources.archives import first_member_batches, scan_zipped_csv
 from shelfwise.sources.sinks import publish, write_delimited
 from shelfwise.sources.workbooks import promote_header, scan_workbook
 
@@ -26,6 +26,22 @@ def test_only_the_first_archive_member_is_read(spark, tmp_dir):
     assert got == [("Año; dos", None, "7", "b.zip"), ("Tienda Ñ", "0075", "1,234.50", "a.zip")]
 
 
+def test_archives_without_rows(spark, tmp_dir):
+    _zip(os.path.join(tmp_dir, "none.zip"), [])
+    _zip(os.path.join(tmp_dir, "empty.zip"), [("a.csv", "")])
+    _zip(os.path.join(tmp_dir, "header.zip"), [("a.csv", "Local;EAN\n")])
+    assert scan_zipped_csv(spark, tmp_dir, ["Local", "EAN"]).collect() == []
+
+
+def test_long_members_are_unpacked_in_blocks(tmp_dir):
+    path, n = os.path.join(tmp_dir, "long.zip"), 200_000
+    _zip(path, [("a.csv", "Local;EAN\n" + "".join(f"Tienda Ñ {i};{i:013d}\n" for i in range(n)))])
+    with open(path, "rb") as f:
+        batches = list(first_member_batches(f.read(), ["EAN"], ";", "ISO-8859-1"))
+    assert len(batches) > 3 and max(b.num_rows for b in batches) < n / 3
+    assert [v for b in batches for v in b.column(0).to_pylist()] == [f"{i:013d}" for i in range(n)]
+
+
 def _sheet(rows):
     cells = []
     for r, values in enumerate(rows, start=1):
