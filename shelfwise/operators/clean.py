@@ -1,26 +1,15 @@
-"""Parsing of raw extract lines and generic column operators."""
+"""Parsing of raw extract lines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ..functions import (
-    label_week_end, label_week_start, normalize_barcode, parse_dmy_date,
-    parse_number,
-)
-from ..functions.parsing import UNDEFINED
+from ..functions import label_week_end, label_week_start, parse_dmy_date, parse_number
 from ..tables import SALES_MEASURES, STOCK_MEASURES
 
 
-def conform_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Rename header variants to canonical names; absent names are ignored."""
-    present = {old: new for old, new in aliases.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
 def clean_sales(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Every raw sales line with parsed measures and the week's bounds.
 
@@ -45,31 +34,3 @@ def clean_stock(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         "chain", "sub_chain", "store_name", "barcode",
         *[parse_number(m).alias(m) for m in STOCK_MEASURES],
     )
-
-
-def coalesce_sides(right: Column, left: Column) -> Column:
-    """After an outer join: the right (newer) side wins unless null."""
-    return F.coalesce(right, left)
-
-
-def zero_fill(df: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Measures of an absent side become 0; text and dates are untouched."""
-    return df.fillna(0, subset=list(measures))
-
-
-def drop_undefined_barcodes(df: DataFrame, col: str = "barcode") -> DataFrame:
-    """Remove lines whose barcode is exactly ``No Definido``; null is kept."""
-    return df.where(~F.col(col).eqNullSafe(F.lit(UNDEFINED)))
-
-
-def with_normalized_barcode(df: DataFrame, src: str = "barcode",
-                            dst: str = "barcode_norm") -> DataFrame:
-    return df.withColumn(dst, normalize_barcode(src))
-
-
-def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Union all by column name; duplicates kept, missing columns null."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

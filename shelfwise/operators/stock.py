@@ -179,16 +179,6 @@ def stock_by_chain_date(sales: DataFrame, stock: DataFrame,
         "d.country", "d.week_end", "d.chain", "d.stock_date", "p.store_units", "p.lines")
 
 
-def pivot_chain_dates(by_chain_date: DataFrame, dates: list) -> DataFrame:
-    """The chain x snapshot-date report of in-store units; absent cells null.
-
-    ``dates`` fixes the output columns (a bounded list, such as the days of
-    the reported weeks), which keeps the schema stable.
-    """
-    return (by_chain_date.groupBy("country", "chain")
-            .pivot("stock_date", dates).agg(F.sum("store_units")))
-
-
 def stock_days_back_pivot(sales: DataFrame, stock: DataFrame,
                           lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The back-fill report as a cross-tab: one row per country, week and
@@ -242,4 +232,3 @@ def merge_sales_stock(sales: DataFrame, chosen_stock: DataFrame) -> DataFrame:
     return (s.unionByName(k).groupBy(*MERGE_KEYS)
             .agg(F.array_min(F.collect_set("sub_chain")).alias("sub_chain"),
                  *[measure_sum(m).alias(m) for m in measures]))
-
