@@ -256,7 +256,7 @@ def run_stream_redelivery_merge(spark: SparkSession, history: DataFrame, batches
     """
     received, merged = os.path.join(state, "received"), os.path.join(state, "merge", "history")
     schema = restate.collapse(history, restate.WAREHOUSE_SPEC).schema
-    if read_stored(spark, merged) is None:
+    if read_stored(spark, merged, schema) is None:
         publish(restate.collapse(history, restate.WAREHOUSE_SPEC), merged, ["time_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
