@@ -9,7 +9,7 @@ from shelfwise.operators import stock
 from shelfwise.plans import restatement, weekly
 from shelfwise.streaming import jobs
 from shelfwise.streaming.common import stream_table
-from shelfwise.tables import RAW_SALES_SCHEMA, read_table
+from shelfwise.tables import FACT_MEASURES, RAW_SALES_SCHEMA, read_table
 
 from .helpers import assert_same
 
@@ -59,6 +59,24 @@ def test_batches_that_arrive_late_and_in_parts_end_in_the_same_history(spark, sf
     assert_same(got.collect(), restatement.apply_redeliveries(spark, sf0001).select(*got.columns).collect())
 
 
+def test_a_restarted_redelivery_merge_keeps_the_stored_history(spark, tmp_dir):
+    # Made-up rows: one product, store and week, delivered again with other sales.
+    measures = ", ".join(f"CAST(0 AS DECIMAL(20,4)) AS {m}" for m in FACT_MEASURES if m != "sales_units")
+    key = f"1L AS product_id, 2L AS store_id, 20240107L AS time_id, 3L AS currency_id, {measures}"
+    history = spark.sql(f"SELECT {key}, CAST(5 AS DECIMAL(20,4)) AS sales_units")
+    again = spark.sql(f"SELECT 1L AS batch_id, TIMESTAMP '2024-02-01' AS delivered_at, {key}, "
+                      "CAST(7 AS DECIMAL(20,4)) AS sales_units")
+    landing, state = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "state")
+    again.write.parquet(landing)
+    files = []
+    for _ in range(2):
+        got = jobs.run_stream_redelivery_merge(
+            spark, history, spark.readStream.schema(again.schema).parquet(landing), state)
+        assert [r.sales_units for r in got.collect()] == [7]
+        files.append(sorted(got.inputFiles()))
+    assert files[0] == files[1]
+
+
 def test_weekly_fact_after_a_stop_and_with_files_in_parts(spark, sf0001, tmp_dir, monkeypatch):
     state = os.path.join(tmp_dir, "state")
     masters = [read_table(spark, sf0001, t) for t in ("store_catalogue", "product_master", "calendar_days")]
