@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..tables import read_table
 
 FILE_KEYS = ("country", "period")
@@ -36,12 +37,12 @@ def current_files(raw: DataFrame) -> DataFrame:
 def keep_current(raw: DataFrame) -> DataFrame:
     """Lines of the current files only.
 
-    The right side has one row per country-period, so adaptive execution
-    measures it at run time and broadcasts it; the large extract is never
-    shuffled for this filter.  Beyond the broadcast threshold the join falls
-    back to a shuffle join on the same keys.
+    The right side has one row per country-period and is broadcast, so the
+    large extract is not shuffled for this filter.  The planner would not see
+    that by itself: it takes the list of files to be as large as the extract
+    that it comes from.
     """
-    return raw.join(current_files(raw), [*FILE_KEYS, "file_name"], "left_semi")
+    return raw.join(bounded_broadcast(current_files(raw)), [*FILE_KEYS, "file_name"], "left_semi")
 
 
 def _filtered(spark: SparkSession, root: str, name: str,

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..session import ensure_checkpoint_dir
 from ..sources.extracts import current_files
 from ..sources.paths import is_folder, read_stored
@@ -79,7 +80,7 @@ def current_rows(spark: SparkSession, state: str, schema, periods: list[str] | N
         return none
     if periods is not None:
         kept, files = (d.where(F.col("period").isin(periods)) for d in (kept, files))
-    return kept.join(current_files(files), FILE_KEYS, "left_semi").select(*none.columns)
+    return kept.join(bounded_broadcast(current_files(files)), FILE_KEYS, "left_semi").select(*none.columns)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import normalize_barcode, positive_int
 from shelfwise.operators import restate, stock
+from shelfwise.sources.extracts import keep_current
 
 from . import builders
 
@@ -26,6 +27,22 @@ def test_stock_choice_follows_a_changed_file(spark, tmp_dir):
     assert days("21-01-2021", "24-01-2021") == {dt.date(2021, 1, 24)}
 
 
+def test_lines_of_large_extracts_are_not_shuffled_to_keep_current_files(spark):
+    old = builders.sales(spark, [("A", "S1", "75", "1", "2")])
+    new = builders.sales(spark, [("A", "S1", "75", "3", "4"), ("A", "S1", "75", "3", "4")], file_name="s2.zip",
+                         landed=builders.LANDED + dt.timedelta(days=1))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for extracts above the size up to which the planner broadcasts by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_current(old.unionByName(new))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.units for r in kept.collect()] == ["3", "3"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_cross_tab_keeps_groups_of_other_years(spark):
     rows = spark.createDataFrame([("a", 2024, 1, 5), ("b", 2023, 1, 7)],
                                  "client_group string, iso_year int, iso_week int, final_units int")
