@@ -96,3 +96,14 @@ def test_plan_runs_on_the_jvm_with_pushed_filters(spark, sf0001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
     assert "PushedFilters: [IsNotNull(country), In(country, [GT])" in text or "EqualTo(country,GT)" in text
+
+
+def test_reconciliation_shuffles_sums_and_not_lines(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for extracts above the size up to which the planner broadcasts by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan.reconcile_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
