@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import clean, stock, weekly
+from shelfwise.plans import extracts
 from shelfwise.plans import weekly as plan
 
 from . import builders
@@ -98,12 +99,21 @@ def test_plan_runs_on_the_jvm_with_pushed_filters(spark, sf0001):
     assert "PushedFilters: [IsNotNull(country), In(country, [GT])" in text or "EqualTo(country,GT)" in text
 
 
-def test_reconciliation_shuffles_sums_and_not_lines(spark, sf0001):
+def _plan_for_large_extracts(spark, query, root):
+    """The query's plan as for extracts above the size up to which the planner broadcasts by itself."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    # Stands for extracts above the size up to which the planner broadcasts by itself.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan.reconcile_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        return query(spark, root)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_reconciliation_shuffles_sums_and_not_lines(spark, sf0001):
+    text = _plan_for_large_extracts(spark, plan.reconcile_totals, sf0001)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_unknown_barcodes_of_a_run_shuffle_counts_and_not_lines(spark, sf0001):
+    text = _plan_for_large_extracts(spark, extracts.unknown_barcodes, sf0001)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
