@@ -136,8 +136,16 @@ def _rarity(docs: DataFrame, k: int) -> Rarity:
     return Rarity(cut, tables)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough."""
+def _verify(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose sets are similar enough.  ``pairs`` is
+    read several times.  Only sets that are in a pair leave their task."""
+    wanted = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
+
+    def paired(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted, batch.column(0).to_numpy())))
+    sets = map_arrow(known.where("grams is not null").select("class", "grams"), paired,
+                     "class long, grams binary").dropDuplicates(["class"])
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b")
             .select("a", "b", "x", "y"))
@@ -208,8 +216,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     kind = docs.schema["doc_id"].dataType.simpleString()
     known = map_arrow(docs, rows, f"doc_id {kind}, n long, class long, share double, "
                       "token array<long>, pos array<int>, grams binary").checkpoint()
-    sets = known.where("grams is not null").dropDuplicates(["class"]).checkpoint()
-    links = _links(sets, percent)
+    links = _links(known, percent)
     names = (components(links, "a", "b").select(F.col("node").alias("class"), "component"))
     grouped = known.select("doc_id", "n", "class").join(names, "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
@@ -219,8 +226,10 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _links(known: DataFrame, percent: int) -> DataFrame:
     """Links that connect the classes as all links between them would."""
+    sets = (known.where("grams is not null").select("class", "n", "share", "token", "pos")
+            .dropDuplicates(["class"]).checkpoint())
     heads = sets.select("class", "n", "share", F.explode(F.arrays_zip("token", "pos")).alias("t")).select(
         F.col("t.token").alias("token"), "class", "n", "share", F.col("t.pos").alias("pos"))
 
@@ -236,7 +245,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     tried = (heads.alias("x").join(centre.alias("y"), (F.col("x.token") == F.col("y.token"))
                                    & (F.col("x.class") != F.col("y.class")) & small & enough)
              .select(*pair).distinct().checkpoint())
-    links = _verify(tried, sets, percent).checkpoint()
+    links = _verify(tried, known, percent).checkpoint()
 
     joined = components(links, "a", "b").select(F.col("node").alias("class"), "component")
     heads = heads.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -248,5 +257,5 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     rest = (heads.where("component != main").alias("x")
             .join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & small & enough
                   & F.expr("x.component != y.component and (y.component = y.main or x.class < y.class)"))
-            .select(*pair).distinct())
-    return links.unionByName(_verify(rest.join(tried, ["a", "b"], "left_anti"), sets, percent))
+            .select(*pair).distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+    return links.unionByName(_verify(rest, known, percent))

@@ -50,6 +50,24 @@ def test_near_copies_equal_all_pairs(docs):
         assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_sets_without_a_similar_one_stay_in_their_task(spark, monkeypatch):
+    # Made-up texts: beginnings of one text share all their n-grams, but differ too much in length to link.
+    words = ["v%d" % i for i in range(640)]
+    rows = [(i, " ".join(words[:20 << i])) for i in range(6)] + [(6, " ".join(["other", *words[1:]]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    moved, kind = [], type(texts)
+    plain = kind.dropDuplicates
+
+    def spy(df, subset=None):
+        if "grams" in df.columns:
+            moved.append(df.count())
+        return plain(df, subset)
+    monkeypatch.setattr(kind, "dropDuplicates", spy)
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(texts).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert moved and max(moved) == 2
+
+
 def test_benchmark_windows_equal_a_plain_search(spark, docs):
     def split(text):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
