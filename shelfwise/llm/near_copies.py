@@ -32,8 +32,9 @@ from .tasks import key_filter, map_arrow, may_hold
 from .words import SPACES, chunks, mix, shingles, words_of
 
 # An n-gram is sent up to SENT times by one task; it is repeated from 2 on and
-# frequent from 32 on.  Each level has a table of so many bits.
-SENT, PACKED = 4, 1 << 22
+# frequent from 32 on.  Each level has a table of GRAM_BITS bits or more for an
+# n-gram, up to so many in all.
+SENT, PACKED, GRAM_BITS = 4, 1 << 22, 8
 LEVELS = ((2, 1 << 27), (32, 1 << 23))
 _PIVOTS = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
 
@@ -48,22 +49,28 @@ def _sets(batches, k):
             yield part, [np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:])]
 
 
+class Slices(NamedTuple):
+    """A bit table in slices, each as large as its n-grams need."""
+    start: np.ndarray     # first bit of each slice
+    mask: np.ndarray      # its number of bits, a power of two, less one
+    held: np.ndarray      # the bits of all slices, packed
+
+
 class Rarity(NamedTuple):
     """Which n-grams two documents or more have, and which many have: two bit
-    tables of fixed size, cut into ``1 << cut`` slices by the first bits of a
-    hash.  Errors only change the order of n-grams, never a result."""
+    tables, cut into ``1 << cut`` slices by the first bits of a hash.  Errors
+    only change the order of n-grams, never a result."""
     cut: int
-    tables: list[np.ndarray]
+    tables: list[Slices]
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         part, rest = _split(grams, self.cut)
         level = np.zeros(len(grams), np.uint64)
         for table in self.tables:
-            size = len(table) * 8 >> self.cut
-            held = np.ones(len(grams), bool)
-            for slot in _slots(rest, size):
-                slot = part * size + slot
-                held &= (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+            start, held = table.start[part], np.ones(len(grams), bool)
+            for slot in _slots(rest, table.mask[part]):
+                slot += start
+                held &= (table.held[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
             level += held
         return level
 
@@ -74,9 +81,9 @@ def _split(grams, cut):
             ((grams >> np.uint64(32 - cut)) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
 
 
-def _slots(rest, size):
+def _slots(rest, mask):
     rest = rest.astype(np.int64)
-    return (rest * 0x2545F491 >> 20) % size, (rest * 0x1B873593 >> 17) % size
+    return (rest * 0x2545F491 >> 20) & mask, (rest * 0x1B873593 >> 17) & mask
 
 
 def _prefix(grams, rarity, percent):
@@ -118,21 +125,23 @@ def _rarity(docs: DataFrame, k: int) -> Rarity:
         rest, n = np.unique(np.concatenate([np.frombuffer(v.as_buffer(), np.uint32) for v in table.column("grams")]),
                             return_counts=True)
         out = []
-        for least, bits in LEVELS:
-            table_ = np.zeros(bits >> cut, bool)
-            for slot in _slots(rest[n >= least], len(table_)):
-                table_[slot] = True
-            out.append(pa.array([np.packbits(table_).tobytes()], pa.binary()))
+        for least, most in LEVELS:
+            grams = rest[n >= least]
+            bits = np.zeros(min(1 << max(6, (GRAM_BITS * len(grams)).bit_length()), most >> cut), bool)
+            for slot in _slots(grams, len(bits) - 1):
+                bits[slot] = True
+            out.append(pa.array([np.packbits(bits).tobytes()], pa.binary()))
         return pa.table([table.column("slice").slice(0, 1), *out], ["slice", "twice", "often"])
 
     found = (map_arrow(docs.select("doc_id", "text"), pack, "slice long, grams binary")
              .groupBy("slice").applyInArrow(count, "slice long, twice binary, often binary").toArrow())
     tables = []
-    for name, (_, bits) in zip(("twice", "often"), LEVELS):
-        table = np.zeros((1 << cut, bits >> cut + 3), np.uint8)
+    for name in ("twice", "often"):
+        held = [np.zeros(1, np.uint8)] * (1 << cut)
         for part, v in zip(found.column("slice").to_pylist(), found.column(name)):
-            table[part] = np.frombuffer(v.as_buffer(), np.uint8)
-        tables.append(table.ravel())
+            held[part] = np.frombuffer(v.as_buffer(), np.uint8)
+        size = np.array([8 * len(v) for v in held])
+        tables.append(Slices(np.cumsum(size) - size, size - 1, np.concatenate(held)))
     return Rarity(cut, tables)
 
 
@@ -258,4 +267,5 @@ def _links(known: DataFrame, percent: int) -> DataFrame:
             .join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & small & enough
                   & F.expr("x.component != y.component and (y.component = y.main or x.class < y.class)"))
             .select(*pair).distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
-    return links.unionByName(_verify(rest, known, percent))
+    found = joined.select(F.col("class").alias("a"), F.col("component").alias("b"))
+    return found.unionByName(_verify(rest, known, percent))

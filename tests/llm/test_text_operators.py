@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,19 @@ def test_sets_without_a_similar_one_stay_in_their_task(spark, monkeypatch):
     assert moved and max(moved) == 2
 
 
+def test_tables_of_repeated_ngrams_are_as_large_as_their_content(spark):
+    # Made-up texts of single words: one is in 100 documents, 100 in two each, 1000 in one.
+    words = ["often"] * 100 + ["twice%d" % (i // 2) for i in range(200)] + ["once%d" % i for i in range(1000)]
+    texts = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string").repartition(12)
+    rarity = near_copies._rarity(texts, 1)
+    grams = np.concatenate([np.concatenate(s) for _, s in near_copies._sets(
+        [pa.record_batch([pa.array([0] * len(words)), pa.array(words)], ["doc_id", "text"])], 1)])
+    levels = rarity.levels(grams)
+    assert set(levels[:100]) == {2} and levels[100:300].min() >= 1
+    assert (levels[300:] == 0).mean() > 0.8
+    assert sum(t.held.nbytes for t in rarity.tables) < 2000
+
+
 def test_benchmark_windows_equal_a_plain_search(spark, docs):
     def split(text):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
